@@ -578,3 +578,219 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     streams.register_feed_tables(lake, path, "sales.feed_transactions", "sales.feed_quarantine")
     return lake.table("sales.feed_transactions")
+
+
+# ------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the reports whose result plain SQL can
+# state, over views named after the tables.  Tests compare each report with
+# its statement; doubles are compared with a tolerance and ratios may differ
+# by one cent where the exact quotient sits on a half cent.
+
+# Sale day: trimmed text that is exactly yyyy-MM-dd and names a real day.
+SALE_DAY_SQL = (
+    "try_strptime(nullif(regexp_extract(date, '^[\\s\\p{Z}]*([0-9]{4}-[0-9]{2}-[0-9]{2})[\\s\\p{Z}]*$', 1), ''),"
+    " '%Y-%m-%d')::DATE"
+)
+
+_ARRIVAL_START = (DEFAULT_AS_OF.replace(hour=0, minute=0, second=0, microsecond=0)).isoformat(sep=" ")
+
+
+def _summary_sql(source: str, keys: str = "region, category", named: str = "region, category AS product_category") -> str:
+    return f"""
+SELECT {named},
+       SUM(orders)::BIGINT AS total_orders,
+       SUM(revenue)::DOUBLE AS total_revenue,
+       ROUND(SUM(revenue)::DOUBLE / NULLIF(SUM(orders), 0)::DOUBLE, 2) AS avg_order_value
+FROM {source}
+GROUP BY {keys}"""
+
+
+ROW_COUNT_SQL = "SELECT COUNT(*)::BIGINT AS rows FROM raw_transactions"
+
+REGION_CATEGORY_SUMS_SQL = """
+SELECT region, category AS product_category,
+       SUM(orders)::BIGINT AS total_orders, SUM(revenue)::DOUBLE AS total_revenue
+FROM raw_transactions GROUP BY region, category"""
+
+REGION_CATEGORY_SUMMARY_SQL = _summary_sql("raw_transactions")
+
+AVERAGE_ORDER_VALUE_SQL = f"SELECT region, product_category, avg_order_value FROM ({REGION_CATEGORY_SUMMARY_SQL})"
+
+SUMMARY_TOTALS_SQL = f"""
+SELECT SUM(total_revenue)::DOUBLE AS total_revenue, SUM(total_orders)::BIGINT AS total_orders
+FROM ({REGION_CATEGORY_SUMS_SQL})"""
+
+DISTINCT_REGIONS_SQL = "SELECT COUNT(DISTINCT region)::BIGINT AS unique_regions FROM raw_transactions"
+
+REGION_TOTALS_SQL = """
+SELECT region, SUM(revenue)::DOUBLE AS revenue, SUM(orders)::BIGINT AS orders
+FROM raw_transactions GROUP BY region"""
+
+REGION_TOTALS_ZERO_FILLED_SQL = f"""
+SELECT region, COALESCE(revenue, 0.0) AS revenue, COALESCE(orders, 0)::BIGINT AS orders
+FROM ({REGION_TOTALS_SQL})"""
+
+ORDERED_REGIONS_SQL = f"""
+SELECT (ROW_NUMBER() OVER (ORDER BY revenue DESC NULLS LAST, region ASC NULLS LAST))::INTEGER AS position,
+       region, revenue, orders
+FROM ({REGION_TOTALS_SQL})"""
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT strftime({SALE_DAY_SQL}, '%Y-%m') AS month, SUM(revenue)::DOUBLE AS revenue
+FROM raw_transactions GROUP BY 1"""
+
+PREVIOUS_DAY_ARRIVALS_SQL = f"""
+SELECT id, date, region, category, orders, revenue, loaded_at FROM raw_transactions
+WHERE loaded_at >= TIMESTAMP '{_ARRIVAL_START}' - INTERVAL 1 DAY AND loaded_at < TIMESTAMP '{_ARRIVAL_START}'"""
+
+PREVIOUS_DAY_SUMMARY_SQL = _summary_sql(f"({PREVIOUS_DAY_ARRIVALS_SQL})")
+
+UNIT_VALUE_SQL = """
+SELECT id, ROUND(revenue / NULLIF(orders, 0)::DOUBLE, 2) AS unit_value FROM raw_transactions"""
+
+BATCH_MEASURES_SQL = """
+SELECT id, batch_id, orders::BIGINT AS orders, revenue::DOUBLE AS revenue FROM channel_batches"""
+
+REQUEST_DAY_BOUNDS_SQL = """
+SELECT request_id,
+       (date_trunc('day', requested_at) - INTERVAL 1 DAY)::TIMESTAMP AS window_start,
+       date_trunc('day', requested_at)::TIMESTAMP AS window_end
+FROM reload_requests"""
+
+REQUEST_ISO_TEXT_SQL = """
+SELECT request_id,
+       strftime(requested_at, '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN epoch_us(requested_at) % 1000000 <> 0
+                 THEN '.' || lpad(CAST(epoch_us(requested_at) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+         AS requested_text,
+       strftime(day, '%Y-%m-%d') AS day_text
+FROM reload_requests"""
+
+REQUEST_LABELS_SQL = """
+SELECT request_id,
+       'As of ' || strftime(requested_at, '%Y-%m-%d') AS label,
+       'As of ' || strftime(requested_at, '%Y-%m-%d') || ' UTC time' AS subtitle,
+       'sales.raw_transactions' AS table_name
+FROM reload_requests"""
+
+RENAMED_PROJECTION_SQL = "SELECT region, category AS product_category, orders, revenue FROM raw_transactions"
+
+RAW_TABLE_SQL = "SELECT id, date, region, category, orders, revenue, loaded_at FROM raw_transactions"
+
+RENAMED_TABLE_SQL = "SELECT id, date, region, category AS product_category, orders, revenue FROM raw_transactions"
+
+_VALID_ROW_SQL = f"""
+    region IS NOT NULL AND NOT regexp_full_match(region, '[\\s\\p{{Z}}]*')
+    AND category IS NOT NULL AND NOT regexp_full_match(category, '[\\s\\p{{Z}}]*')
+    AND orders IS NOT NULL AND revenue IS NOT NULL AND orders >= 0 AND revenue >= 0
+    AND {SALE_DAY_SQL} IS NOT NULL"""
+
+VALID_ROWS_SUMMARY_SQL = _summary_sql(f"(SELECT * FROM raw_transactions WHERE {_VALID_ROW_SQL})")
+
+DAY_REGION_CATEGORY_SUMMARY_SQL = _summary_sql(
+    f"(SELECT *, {SALE_DAY_SQL} AS sale_date FROM raw_transactions)",
+    keys="sale_date, region, category",
+    named="sale_date, region, category AS product_category",
+)
+
+VALIDATION_OUTCOMES_SQL = f"""
+WITH flags AS (
+  SELECT (region IS NULL OR regexp_full_match(region, '[\\s\\p{{Z}}]*')
+          OR category IS NULL OR regexp_full_match(category, '[\\s\\p{{Z}}]*')) AS missing_key,
+         (orders IS NULL OR revenue IS NULL) AS missing_measure,
+         ({SALE_DAY_SQL} IS NULL) AS bad_date,
+         (COALESCE(orders < 0, false) OR COALESCE(revenue < 0, false)) AS negative_measure
+  FROM raw_transactions)
+SELECT 'missing_key' AS outcome, COUNT(*) FILTER (WHERE missing_key)::BIGINT AS rows FROM flags
+UNION ALL SELECT 'missing_measure', COUNT(*) FILTER (WHERE missing_measure)::BIGINT FROM flags
+UNION ALL SELECT 'bad_date', COUNT(*) FILTER (WHERE bad_date)::BIGINT FROM flags
+UNION ALL SELECT 'negative_measure', COUNT(*) FILTER (WHERE negative_measure)::BIGINT FROM flags
+UNION ALL SELECT 'valid', COUNT(*) FILTER (WHERE NOT (missing_key OR missing_measure OR bad_date OR negative_measure))::BIGINT
+FROM flags"""
+
+_CURRENT_REQUESTS_SQL = """
+SELECT day, request_id, superseded_requests FROM (
+  SELECT day, request_id,
+         ROW_NUMBER() OVER (PARTITION BY day ORDER BY requested_at DESC, request_id DESC) AS rn,
+         (COUNT(*) OVER (PARTITION BY day) - 1)::BIGINT AS superseded_requests
+  FROM reload_requests) WHERE rn = 1"""
+
+CURRENT_RELOAD_PER_DAY_SQL = f"""
+SELECT c.day, c.request_id,
+       (SELECT COUNT(*) FROM restated_rows r WHERE r.request_id = c.request_id)::BIGINT AS restated_rows,
+       c.superseded_requests
+FROM ({_CURRENT_REQUESTS_SQL}) c"""
+
+_ROWS_AFTER_RELOADS_SQL = f"""
+SELECT id, region, category, orders, revenue, day FROM (
+  SELECT id, region, category, orders, revenue, {SALE_DAY_SQL} AS day FROM raw_transactions)
+WHERE day IS NULL OR day NOT IN (SELECT day FROM reload_requests)
+UNION ALL
+SELECT r.id, r.region, r.category, r.orders, r.revenue, c.day
+FROM restated_rows r JOIN ({_CURRENT_REQUESTS_SQL}) c ON r.request_id = c.request_id"""
+
+SUMMARY_AFTER_RELOADS_SQL = _summary_sql(f"({_ROWS_AFTER_RELOADS_SQL})")
+
+TABLE_AFTER_RELOADS_SQL = f"SELECT id, day, region, category, orders, revenue FROM ({_ROWS_AFTER_RELOADS_SQL})"
+
+CHANNEL_SUMMARY_SQL = _summary_sql(
+    """(SELECT region, category, orders, revenue, NULL::VARCHAR AS channel FROM raw_transactions
+        UNION ALL SELECT region, category, orders::BIGINT, revenue, channel FROM channel_batches)""",
+    keys="region, category, channel",
+    named="region, category AS product_category, channel",
+)
+
+EVOLVED_TABLE_SQL = """
+SELECT id, date, region, category, orders, revenue, loaded_at,
+       NULL::VARCHAR AS channel, NULL::BIGINT AS batch_id, NULL::TIMESTAMP AS batch_loaded_at
+FROM raw_transactions
+UNION ALL
+SELECT id, date, region, category, orders::BIGINT, revenue, NULL::TIMESTAMP, channel, batch_id, batch_loaded_at
+FROM channel_batches"""
+
+INCREMENTAL_ARRIVALS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT id, date, region, category, orders, revenue, loaded_at, DATE '{d.fromordinal(d.toordinal() - 1)}' AS load_day
+FROM raw_transactions
+WHERE loaded_at >= TIMESTAMP '{d.fromordinal(d.toordinal() - 1)} 00:00:00' AND loaded_at < TIMESTAMP '{d} 00:00:00'"""
+    for d in sorted(set(DEFAULT_INCREMENTAL_DAYS))
+)
+
+HEADLINE_METRICS_SQL = """
+SELECT COALESCE(SUM(revenue), 0.0)::DOUBLE AS total_revenue, COALESCE(SUM(orders), 0)::BIGINT AS total_orders,
+       COUNT(DISTINCT region)::BIGINT AS unique_regions
+FROM raw_transactions"""
+
+DAILY_REVENUE_SQL = f"""
+SELECT {SALE_DAY_SQL} AS sale_date, SUM(revenue)::DOUBLE AS revenue, SUM(orders)::BIGINT AS orders
+FROM raw_transactions GROUP BY 1"""
+
+RAW_WITH_DAY_SQL = f"""
+SELECT id, date, region, category, orders, revenue, loaded_at, {SALE_DAY_SQL} AS day FROM raw_transactions"""
+
+EXTRACT_RECORD_SQL = """
+SELECT 'success' AS status, COUNT(*)::BIGINT AS records_extracted, 'sales.raw_transactions' AS "table",
+       'local-run' AS execution_id
+FROM raw_transactions"""
+
+TRANSFORM_RECORD_SQL = f"""
+SELECT 'success' AS status,
+       (SELECT COUNT(*) FROM raw_transactions)::BIGINT AS records_input,
+       COUNT(*)::BIGINT AS records_output,
+       COALESCE(SUM(total_revenue), 0.0)::DOUBLE AS total_revenue,
+       COALESCE(SUM(total_orders), 0)::BIGINT AS total_orders,
+       COUNT(DISTINCT region)::BIGINT AS unique_regions,
+       'local-run' AS execution_id
+FROM ({REGION_CATEGORY_SUMS_SQL})"""
+
+DAILY_ETL_STAGES_SQL = f"""
+WITH raw AS (SELECT COUNT(*)::BIGINT AS n FROM raw_transactions),
+     groups AS (SELECT COUNT(*)::BIGINT AS n FROM ({REGION_CATEGORY_SUMS_SQL}))
+SELECT 1::INTEGER AS position, 'extract' AS stage, 'success' AS status, raw.n AS records_input,
+       raw.n AS records_output, 'local-run' AS execution_id FROM raw
+UNION ALL SELECT 2, 'transform', 'success', raw.n, groups.n, 'local-run' FROM raw, groups
+UNION ALL SELECT 3, 'visualize', 'success', groups.n, 4::BIGINT, 'local-run' FROM groups"""
+
+NAMESPACE_REPORT_SQL = """
+SELECT 'development' AS environment, 'sales' AS namespace, 1::BIGINT AS table_count, COUNT(*)::BIGINT AS row_count
+FROM raw_transactions
+UNION ALL SELECT 'development', 'analytics', 0::BIGINT, 0::BIGINT"""
