@@ -218,10 +218,11 @@ class Lakehouse:
         data_columns = ", ".join(f"`{f.name}`" for f in data_fields)
         target = f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{column}` = {value})"
         if df is None:
-            self.spark.sql(f"{target} SELECT {data_columns} FROM {self.qualified(name)} WHERE false")
-            return
+            # An empty relation of the table's data columns; reading the target
+            # itself here would make Spark refuse to overwrite it.
+            df = self.spark.createDataFrame([], T.StructType(data_fields))
         aligned = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in data_fields])
-        self.spark.sql(f"{target} SELECT * FROM {{src}}", src=aligned)
+        self.spark.sql(f"{target} SELECT {data_columns} FROM {{src}}", src=aligned)
 
     def empty_partition(self, name: str, column: str, value: str) -> None:
         """Make one partition empty (``value`` is a SQL literal such as ``DATE'2024-01-31'``)."""

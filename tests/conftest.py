@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the test data folders.
+"""Shared fixtures: one local Spark session, the test data folders and fresh lakehouses.
 
 The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
 """
@@ -7,10 +7,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerlake.sources.lakehouse import Lakehouse
+from ledgerlake.sources.storage import shared_root
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -38,8 +42,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture()
+def lake(spark) -> Lakehouse:
+    """A lakehouse of its own for one test, under the session's shared folder."""
+    tag = "t" + uuid.uuid4().hex[:10]
+    return Lakehouse(spark, f"{shared_root(spark)}/tests/{tag}", environment="development", tag=tag)
+
+
 @pytest.fixture(scope="session")
-def sf001() -> str:
+def sf0001() -> str:
     return f"{data_root()}/sf0.001"
 
 
