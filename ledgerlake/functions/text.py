@@ -37,6 +37,8 @@ def money_text(amount: Column | str) -> Column:
     """
     amount = _col(amount)
     rounded = round_half_even_exact(amount, 2)
+    # The sign is the amount's own, so -0.001 and -0.0 print as $-0.00.
+    negative = (amount < 0) | ((amount == 0) & amount.cast("string").startswith("-"))
     return F.when(amount.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(F.lit("$"), F.format_number(rounded, 2))
+        F.concat(F.lit("$"), F.when(negative, F.lit("-")).otherwise(F.lit("")), F.format_number(F.abs(rounded), 2))
     )
