@@ -12,16 +12,20 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Trimmed text that is exactly four, two and two ASCII digits; (?U) makes \s
-# match Unicode white space such as the no-break space.
-ISO_DAY_PATTERN = r"(?U)^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})\s*$"
+from ledgerlake.functions.spaces import strip_white
+
+# Exactly four, two and two ASCII digits, matched after trimming white space.
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def sale_day(text: Column | str) -> Column:
-    """Parse sale-day text into a DATE, or NULL when it is not a real day."""
-    text = F.col(text) if isinstance(text, str) else text
-    digits = F.regexp_extract(text, ISO_DAY_PATTERN, 1)
-    return F.try_to_date(digits, "yyyy-MM-dd")
+    """Parse sale-day text into a DATE, or NULL when it is not a real day.
+
+    The text is trimmed of white space and must then be exactly ``yyyy-MM-dd``
+    naming a real calendar day (``2024-02-30`` and ``2024-13-45`` give NULL).
+    """
+    trimmed = strip_white(text)
+    return F.when(trimmed.rlike(ISO_DAY_PATTERN), F.try_to_date(trimmed, "yyyy-MM-dd"))
 
 
 def day_start(ts: Column | str) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import sale_day
+from ledgerlake.functions.spaces import is_blank
 
 MISSING_KEY = "missing_key"
 MISSING_MEASURE = "missing_measure"
@@ -25,18 +26,13 @@ VALID = "valid"
 REASONS = (MISSING_KEY, MISSING_MEASURE, BAD_DATE, NEGATIVE_MEASURE)
 OUTCOMES = (MISSING_KEY, MISSING_MEASURE, BAD_DATE, NEGATIVE_MEASURE, VALID)
 
-_BLANK = r"(?U)^\s*$"
-
-
-def _blank(c: Column) -> Column:
-    return c.isNull() | c.rlike(_BLANK)
 
 
 def rule_columns(df: DataFrame) -> dict[str, Column]:
     """One boolean column per rule (true when the rule is broken)."""
     day = sale_day("date")
     return {
-        MISSING_KEY: _blank(F.col("region")) | _blank(F.col("category")),
+        MISSING_KEY: is_blank("region") | is_blank("category"),
         MISSING_MEASURE: F.col("orders").isNull() | F.col("revenue").isNull(),
         BAD_DATE: day.isNull(),
         NEGATIVE_MEASURE: F.coalesce(F.col("orders") < 0, F.lit(False))

@@ -13,7 +13,7 @@ DAY_TABLE_COLUMNS = ["id", "region", "category", "orders", "revenue", "day"]
 def load_by_day(lake: Lakehouse, raw: DataFrame, name: str) -> int:
     """(Re)create ``name`` partitioned by sale ``day``; unreadable days sit under NULL."""
     rows = with_sale_day(raw).select(*DAY_TABLE_COLUMNS)
-    return lake.create_table(rows, name, partition_by=["day"])
+    return lake.create_table(rows, name, partition_by=["day"], cluster=True)
 
 
 def apply_reloads(lake: Lakehouse, name: str, requests: DataFrame, restated: DataFrame) -> list:

@@ -558,6 +558,7 @@ def stream_day_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
             path,
             checkpoint,
             partition_by=("day",),
+            cluster=True,
         )
     )
     streams.register_view(lake, "sales.raw_by_day", path)
@@ -586,10 +587,16 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # its statement; doubles are compared with a tolerance and ratios may differ
 # by one cent where the exact quotient sits on a half cent.
 
+# The white space trimmed from text, as a regular expression class.
+WHITE_SPACE_CLASS = (
+    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+)
+
 # Sale day: trimmed text that is exactly yyyy-MM-dd and names a real day.
 SALE_DAY_SQL = (
-    "try_strptime(nullif(regexp_extract(date, '^[\\s\\p{Z}]*([0-9]{4}-[0-9]{2}-[0-9]{2})[\\s\\p{Z}]*$', 1), ''),"
-    " '%Y-%m-%d')::DATE"
+    f"try_strptime(nullif(regexp_extract(date, '^{WHITE_SPACE_CLASS}*([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})"
+    f"{WHITE_SPACE_CLASS}*$', 1), ''), '%Y-%m-%d')::DATE"
 )
 
 _ARRIVAL_START = (DEFAULT_AS_OF.replace(hour=0, minute=0, second=0, microsecond=0)).isoformat(sep=" ")
@@ -680,8 +687,8 @@ RAW_TABLE_SQL = "SELECT id, date, region, category, orders, revenue, loaded_at F
 RENAMED_TABLE_SQL = "SELECT id, date, region, category AS product_category, orders, revenue FROM raw_transactions"
 
 _VALID_ROW_SQL = f"""
-    region IS NOT NULL AND NOT regexp_full_match(region, '[\\s\\p{{Z}}]*')
-    AND category IS NOT NULL AND NOT regexp_full_match(category, '[\\s\\p{{Z}}]*')
+    region IS NOT NULL AND NOT regexp_full_match(region, '{WHITE_SPACE_CLASS}*')
+    AND category IS NOT NULL AND NOT regexp_full_match(category, '{WHITE_SPACE_CLASS}*')
     AND orders IS NOT NULL AND revenue IS NOT NULL AND orders >= 0 AND revenue >= 0
     AND {SALE_DAY_SQL} IS NOT NULL"""
 
@@ -695,8 +702,8 @@ DAY_REGION_CATEGORY_SUMMARY_SQL = _summary_sql(
 
 VALIDATION_OUTCOMES_SQL = f"""
 WITH flags AS (
-  SELECT (region IS NULL OR regexp_full_match(region, '[\\s\\p{{Z}}]*')
-          OR category IS NULL OR regexp_full_match(category, '[\\s\\p{{Z}}]*')) AS missing_key,
+  SELECT (region IS NULL OR regexp_full_match(region, '{WHITE_SPACE_CLASS}*')
+          OR category IS NULL OR regexp_full_match(category, '{WHITE_SPACE_CLASS}*')) AS missing_key,
          (orders IS NULL OR revenue IS NULL) AS missing_measure,
          ({SALE_DAY_SQL} IS NULL) AS bad_date,
          (COALESCE(orders < 0, false) OR COALESCE(revenue < 0, false)) AS negative_measure

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.spaces import strip_white
+
 ACCEPTED = "accepted"
 MALFORMED = "malformed"
 MISSING_ID = "missing_id"
@@ -36,7 +38,6 @@ PARSED_COLUMNS = [
 ]
 
 _INTEGER_TEXT = r"^\s*[-+]?[0-9]+\s*$"
-_JSON_WHITE_SPACE = " \t\n\r"
 
 
 def _json_type(value: Column) -> Column:
@@ -75,7 +76,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
     One row out per message in, so accepted plus rejected always equals input.
     """
-    trimmed = F.btrim(F.col("payload"), F.lit(_JSON_WHITE_SPACE))
+    trimmed = strip_white("payload")
     parsed = feed.withColumn("__doc", F.try_parse_json(trimmed)).withColumn("__trimmed", trimmed)
     doc = F.col("__doc")
     is_object = doc.isNotNull() & _json_type(doc).startswith("OBJECT") & F.col("__trimmed").endswith("}")

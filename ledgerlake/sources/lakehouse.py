@@ -144,9 +144,14 @@ class Lakehouse:
         df: DataFrame,
         name: str,
         partition_by: Sequence[str] = (),
+        cluster: bool = False,
     ) -> int:
         """(Re)create a managed Parquet table holding ``df``, optionally partitioned.
 
+        ``cluster`` shuffles rows by the partition columns first (see
+        ``clustered_by``); worth it when there are many partition values, such
+        as days, and not for a handful, where each task writes few files anyway.
+
         The new table is written to a fresh folder before the name is moved to
         it, so a failed load leaves the previous definition readable.
         Partition overwrites on this table are dynamic: an ``INSERT OVERWRITE``
@@ -158,7 +163,8 @@ class Lakehouse:
         columns = [c for c in df.columns if c not in set(partition_by)] + list(partition_by)
         ordered = df.select(*columns)
         observed = Observation(f"written_{uuid.uuid4().hex}")
-        writer = ordered.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        clustered = clustered_by(ordered, partition_by) if cluster else ordered
+        writer = clustered.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -279,6 +285,23 @@ class Lakehouse:
         return self.spark.read.text(self.document_path(repo_id, viz_id)).withColumnRenamed("value", "document")
 
 
+def clustered_by(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows so that each write task covers few partition values, in files of a sensible size.
+
+    Without this, every input split writes one small file into every
+    partition it touches: rows stored in arrival order carry late sales for
+    dozens of days, so a day-partitioned load would leave tasks times days
+    files.  The rebalance hint shuffles rows by the partition columns and lets
+    adaptive execution size the shuffle from what it measured: small
+    partitions are merged, and a hot partition value (even a third of all
+    rows) is split across several tasks instead of landing on one.  Unlike
+    range partitioning it needs no sampling pass over the input.
+    """
+    if not partition_by:
+        return df
+    return df.hint("rebalance", *partition_by)
+
+
 _INTEGRAL_RANK = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4}
 
 

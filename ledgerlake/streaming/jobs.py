@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.functions.dates import sale_day
 from ledgerlake.operators.summary import SUMMARY_COLUMNS, summarize
 from ledgerlake.sources.feed import ACCEPTED, PARSED_COLUMNS, parse_feed
-from ledgerlake.sources.lakehouse import Lakehouse
+from ledgerlake.sources.lakehouse import Lakehouse, clustered_by
 
 
 def file_stream(
@@ -119,8 +119,17 @@ def append_to_files(
     checkpoint: str,
     partition_by: tuple[str, ...] = (),
     trigger: dict | None = None,
+    cluster: bool = False,
 ) -> StreamingQuery:
-    """Append streamed rows to Parquet files at ``path``, exactly once across restarts."""
+    """Append streamed rows to Parquet files at ``path``, exactly once across restarts.
+
+    ``cluster`` is for many partition values, such as sale days.
+    """
+    if partition_by and cluster:
+        # Streaming runs without adaptive execution, so this is a hash
+        # shuffle on the partition columns: each micro-batch writes one file
+        # per partition value instead of one per task and value.
+        stream = clustered_by(stream, partition_by)
     writer = _writer(stream, checkpoint, trigger).outputMode("append").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -42,7 +42,7 @@ def _text(v):
 def python_parse(payload: str) -> tuple:
     """(outcome, id, date, region, category, orders, revenue, channel) by the feed's rules."""
     try:
-        doc = json.loads(payload.strip(" \t\n\r"))
+        doc = json.loads(payload.strip())
     except ValueError:
         return (feed.MALFORMED,) + (None,) * 7
     if not isinstance(doc, dict):
@@ -77,6 +77,7 @@ SAMPLES = [
     '{"id": 3, "meta": {"a": [1, 2]}, "note": "long", "channel": "web"}',
     '{"id": 4, "orders": 1',
     "[1, 2, 3]",
+    '\u00a0{"id": 6}\t',
     '"just text"',
     "",
     '{"id": 5, "revenue": 1e3, "orders": -4}',
