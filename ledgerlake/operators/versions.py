@@ -63,3 +63,50 @@ def rows_after_reloads(raw: DataFrame, requests: DataFrame, restated: DataFrame)
     )
     columns = ["id", "date", "region", "category", "orders", "revenue", "day"]
     return kept.select(*columns).unionByName(replacement.select(*columns))
+
+
+def duplicate_report(df: DataFrame, key: str = "id") -> DataFrame:
+    """One row: rows, distinct rows, exact repeats, distinct keys and keys restated with other values.
+
+    Rows are first collapsed by their full content (shuffled on a hash of the
+    whole row, so many versions of one hot key still spread over tasks), then
+    counted per key with map-side partial counts.
+    """
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    per_key = versions.groupBy(key).agg(
+        F.count(F.lit(1)).alias("__versions"), F.sum("__copies").alias("__rows")
+    )
+    return per_key.agg(
+        F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("__versions"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+        F.coalesce(F.sum(F.col("__rows") - F.col("__versions")), F.lit(0)).cast("bigint").alias("repeated_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("ids"),
+        F.count(F.when(F.col("__versions") > 1, F.lit(1))).cast("bigint").alias("restated_ids"),
+    )
+
+
+def reload_impact(raw: DataFrame, requests: DataFrame, restated: DataFrame) -> DataFrame:
+    """Per requested day: what the table holds now and what the current reload will put there.
+
+    Both sides are aggregated to one row per day before they meet, so the
+    joins are between a few hundred rows whatever the table's size.
+    """
+    current = current_requests(requests).select("day", "request_id")
+    before = with_sale_day(raw).groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows_before"),
+        F.sum(F.col("revenue").cast("double")).alias("revenue_before"),
+    )
+    after = (
+        restated.join(current, "request_id", "inner")
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("rows_after"), F.sum(F.col("revenue").cast("double")).alias("revenue_after"))
+    )
+    joined = current.join(before, "day", "left").join(after, "day", "left")
+    return joined.select(
+        "day",
+        "request_id",
+        F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
+        "revenue_before",
+        F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after"),
+        "revenue_after",
+    )

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import window_for
+from ledgerlake.functions.dates import sale_day, window_for
 
 
 def ntz_literal(moment: datetime) -> Column:
@@ -24,3 +24,25 @@ def previous_day_arrivals(df: DataFrame, as_of: datetime | date, column: str = "
     """Rows that arrived during the full UTC day before ``as_of``'s day."""
     start, end = window_for(as_of)
     return arrived_between(df, start, end, column)
+
+
+def lateness_by_sale_day(raw: DataFrame, day_text: str = "date", arrival: str = "loaded_at") -> DataFrame:
+    """How late each sale day's rows arrived, to size the window a daily load must cover.
+
+    ``days_late`` is the arrival day minus the sale day.  The daily run at
+    02:00 picks up the previous day's arrivals, so rows arriving on the sale
+    day or the day after are on time and later ones need a reload.  One row
+    per parsed sale day (NULL for unreadable days, whose lateness is
+    unknown); every aggregate is decomposable, so a hot day costs one partial
+    row per task.
+    """
+    days_late = F.datediff(F.to_date(F.col(arrival)), sale_day(day_text))
+    rows = raw.select(sale_day(day_text).alias("sale_date"), days_late.alias("days_late"), "revenue")
+    late = F.col("days_late") > 1
+    return rows.groupBy("sale_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("days_late") <= 1, F.lit(1))).alias("on_time_rows"),
+        F.count(F.when(late, F.lit(1))).alias("late_rows"),
+        F.coalesce(F.sum(F.when(late, F.col("revenue").cast("double"))), F.lit(0.0)).alias("late_revenue"),
+        F.max("days_late").alias("max_days_late"),
+    )

@@ -20,7 +20,7 @@ from ledgerlake.functions.dates import day_text, iso_timestamp_text, previous_da
 from ledgerlake.functions.numbers import as_double, as_long, divide_round, null_to_zero, round_half_even_exact
 from ledgerlake.functions.records import record_json
 from ledgerlake.functions.text import as_of_label, as_of_subtitle, money_text, qualified_name
-from ledgerlake.operators import ordering, summary, validation, versions, windows
+from ledgerlake.operators import keys, ordering, summary, validation, versions, windows
 from ledgerlake.plans import charts, jobs, loads
 from ledgerlake.sources import feed as feed_source
 from ledgerlake.sources.lakehouse import Lakehouse
@@ -581,6 +581,31 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.table("sales.feed_transactions")
 
 
+# ------------------------------------------------------------------ data quality
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale day: rows, rows on time for the daily run, late rows and revenue, and the worst delay."""
+    return windows.lateness_by_sale_day(_raw(spark, data_dir))
+
+
+def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeats and restated transaction ids in the raw table."""
+    return versions.duplicate_report(_raw(spark, data_dir))
+
+
+def reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested day: rows and revenue stored now, and what the current reload brings."""
+    return versions.reload_impact(
+        _raw(spark, data_dir),
+        read_table(spark, data_dir, RELOAD_REQUESTS),
+        read_table(spark, data_dir, RESTATED_ROWS),
+    )
+
+
+def canonical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region and category summary with spelling variants of a key merged into one row."""
+    return keys.canonical_summary(summary.grouped_sums(_raw(spark, data_dir)))
+
+
 # ------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the reports whose result plain SQL can
 # state, over views named after the tables.  Tests compare each report with
@@ -588,10 +613,11 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # by one cent where the exact quotient sits on a half cent.
 
 # The white space trimmed from text, as a regular expression class.
-WHITE_SPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+WHITE_SPACE_CHARS = (
+    "\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
+WHITE_SPACE_CLASS = f"[{WHITE_SPACE_CHARS}]"
 
 # Sale day: trimmed text that is exactly yyyy-MM-dd and names a real day.
 SALE_DAY_SQL = (
@@ -801,3 +827,50 @@ NAMESPACE_REPORT_SQL = """
 SELECT 'development' AS environment, 'sales' AS namespace, 1::BIGINT AS table_count, COUNT(*)::BIGINT AS row_count
 FROM raw_transactions
 UNION ALL SELECT 'development', 'analytics', 0::BIGINT, 0::BIGINT"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT sale_date, COUNT(*)::BIGINT AS rows,
+       COUNT(*) FILTER (WHERE days_late <= 1)::BIGINT AS on_time_rows,
+       COUNT(*) FILTER (WHERE days_late > 1)::BIGINT AS late_rows,
+       COALESCE(SUM(revenue) FILTER (WHERE days_late > 1), 0.0)::DOUBLE AS late_revenue,
+       MAX(days_late)::INTEGER AS max_days_late
+FROM (SELECT {SALE_DAY_SQL} AS sale_date,
+             date_diff('day', {SALE_DAY_SQL}, CAST(loaded_at AS DATE)) AS days_late, revenue
+      FROM raw_transactions)
+GROUP BY 1"""
+
+DUPLICATE_REPORT_SQL = """
+WITH versions AS (
+  SELECT id, COUNT(*) AS copies FROM raw_transactions
+  GROUP BY id, date, region, category, orders, revenue, loaded_at),
+per_id AS (SELECT id, COUNT(*) AS versions, SUM(copies) AS n FROM versions GROUP BY id)
+SELECT COALESCE(SUM(n), 0)::BIGINT AS rows, COALESCE(SUM(versions), 0)::BIGINT AS distinct_rows,
+       COALESCE(SUM(n - versions), 0)::BIGINT AS repeated_rows, COUNT(*)::BIGINT AS ids,
+       COUNT(*) FILTER (WHERE versions > 1)::BIGINT AS restated_ids
+FROM per_id"""
+
+RELOAD_IMPACT_SQL = f"""
+WITH cur AS ({_CURRENT_REQUESTS_SQL}),
+before AS (SELECT {SALE_DAY_SQL} AS day, COUNT(*) AS n, SUM(revenue) AS rev FROM raw_transactions GROUP BY 1),
+after AS (SELECT c.day, COUNT(*) AS n, SUM(r.revenue) AS rev
+          FROM restated_rows r JOIN cur c ON r.request_id = c.request_id GROUP BY 1)
+SELECT c.day, c.request_id, COALESCE(b.n, 0)::BIGINT AS rows_before, b.rev::DOUBLE AS revenue_before,
+       COALESCE(a.n, 0)::BIGINT AS rows_after, a.rev::DOUBLE AS revenue_after
+FROM cur c LEFT JOIN before b ON b.day = c.day LEFT JOIN after a ON a.day = c.day"""
+
+
+def _canonical_key_sql(column: str, gap_class: str, gap: str) -> str:
+    trimmed = f"regexp_replace(nfc_normalize({column}), '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g')"
+    return f"NULLIF(regexp_replace(lower({trimmed}), '{gap_class}+', '{gap}', 'g'), '')"
+
+
+CANONICAL_SUMMARY_SQL = f"""
+WITH keyed AS (
+  SELECT {_canonical_key_sql("region", f"[{WHITE_SPACE_CHARS}_]", "-")} AS region,
+         {_canonical_key_sql("product_category", WHITE_SPACE_CLASS, " ")} AS product_category,
+         total_orders, total_revenue
+  FROM ({REGION_CATEGORY_SUMS_SQL}))
+SELECT region, product_category, COUNT(*)::BIGINT AS variants,
+       SUM(total_orders)::BIGINT AS total_orders, SUM(total_revenue)::DOUBLE AS total_revenue,
+       ROUND(SUM(total_revenue)::DOUBLE / NULLIF(SUM(total_orders), 0)::DOUBLE, 2) AS avg_order_value
+FROM keyed GROUP BY 1, 2"""

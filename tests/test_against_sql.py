@@ -50,6 +50,10 @@ CASES = [
     (q.summary_after_reloads, q.SUMMARY_AFTER_RELOADS_SQL),
     (q.channel_summary, q.CHANNEL_SUMMARY_SQL),
     (q.schema_rewrite, q.RENAMED_TABLE_SQL),
+    (q.late_arrivals, q.LATE_ARRIVALS_SQL),
+    (q.duplicate_report, q.DUPLICATE_REPORT_SQL),
+    (q.reload_impact, q.RELOAD_IMPACT_SQL),
+    (q.canonical_summary, q.CANONICAL_SUMMARY_SQL),
 ]
 
 

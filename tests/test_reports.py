@@ -173,3 +173,26 @@ def test_table_function_applies_a_user_step(spark, odd):
 def test_namespaces_report(spark, odd):
     got = {(r.namespace): (r.table_count, r.row_count) for r in q.namespaced_tables(spark, odd).collect()}
     assert got == {"sales": (1, len(_raw_rows(spark, odd))), "analytics": (0, 0)}
+
+
+def test_canonical_summary_merges_spelling_variants(spark):
+    from ledgerlake.operators import keys, summary
+
+    # Made-up rows: one region and one category spelt several ways, a decomposed accent, NULL and blank keys.
+    rows = [
+        ("amer-east", "toys", 1, 10.0),
+        (" AMER-EAST", "Toys", 2, 20.0),
+        ("amer_east\u00a0", "toys\u3000", 3, 30.0),
+        ("caf\u00e9", "caf\u00e9  &  th\u00e9", 1, 1.0),
+        ("cafe\u0301", "cafe\u0301 & the\u0301", 1, 2.0),
+        (None, "toys", 1, 1.0),
+        ("\t ", "toys", 0, 5.0),
+    ]
+    df = spark.createDataFrame(rows, "region string, category string, orders bigint, revenue double")
+    got = {(r.region, r.product_category): (r.variants, r.total_orders, r.total_revenue, r.avg_order_value)
+           for r in keys.canonical_summary(summary.grouped_sums(df)).collect()}
+    assert got == {
+        ("amer-east", "toys"): (3, 6, 60.0, 10.0),
+        ("caf\u00e9", "caf\u00e9 & th\u00e9"): (2, 2, 3.0, 1.5),
+        (None, "toys"): (2, 1, 6.0, 6.0),
+    }
