@@ -23,17 +23,22 @@ def grouped_sums(
     keys: Sequence[str] = SUMMARY_KEYS,
     orders: str = "orders",
     revenue: str = "revenue",
+    row_count: str | None = None,
 ) -> DataFrame:
     """``total_orders`` and ``total_revenue`` per group; ``category`` is named ``product_category``.
 
     Group values are compared exactly as stored and NULL forms a group of its
-    own.  Sums skip NULLs and are NULL only when every value is NULL.
+    own.  Sums skip NULLs and are NULL only when every value is NULL.  With
+    ``row_count``, a column of that name counts the input rows of each group.
     """
     named = [F.col(k).alias("product_category" if k == "category" else k) for k in keys]
-    return df.groupBy(*named).agg(
+    sums = [
         F.sum(F.col(orders).cast("bigint")).alias("total_orders"),
         F.sum(F.col(revenue).cast("double")).alias("total_revenue"),
-    )
+    ]
+    if row_count:
+        sums.append(F.count(F.lit(1)).alias(row_count))
+    return df.groupBy(*named).agg(*sums)
 
 
 def with_average_order_value(sums: DataFrame) -> DataFrame:
@@ -41,9 +46,9 @@ def with_average_order_value(sums: DataFrame) -> DataFrame:
     return sums.withColumn("avg_order_value", divide_round("total_revenue", "total_orders", 2))
 
 
-def summarize(df: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:
+def summarize(df: DataFrame, keys: Sequence[str] = SUMMARY_KEYS, row_count: str | None = None) -> DataFrame:
     """The sales summary: orders, revenue and average order value per group."""
-    return with_average_order_value(grouped_sums(df, keys))
+    return with_average_order_value(grouped_sums(df, keys, row_count=row_count))
 
 
 def average_order_value(df: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:

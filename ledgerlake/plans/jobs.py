@@ -110,14 +110,18 @@ def transform_stats(
 ) -> dict:
     """Summarise the raw table into the summary table; return the run record as a dict.
 
-    The metrics are computed from the stored summary, which is orders of
-    magnitude smaller than the raw table.
+    The raw table is read once: the summary rows written and the raw rows
+    behind them are both counted while the summary is written.  The metrics
+    are computed from the stored summary, which is orders of magnitude
+    smaller than the raw table.
     """
     run = run or RunContext(task="transform")
     raw = lake.table(source_table)
-    records_input = raw.count()
-    summary = summarize(raw).select(*SUMMARY_COLUMNS)
-    records_output = lake.replace(summary, target_table)
+    summary = summarize(raw, row_count="__rows")
+    written = lake.replace_observed(
+        summary, target_table, {"records_input": F.sum("__rows")}, columns=SUMMARY_COLUMNS
+    )
+    records_input, records_output = written["records_input"], written["rows"]
     metrics = headline_metrics(lake.table(target_table)).first()
     return {
         "status": "success",

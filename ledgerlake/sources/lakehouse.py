@@ -26,7 +26,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,16 +117,36 @@ class Lakehouse:
 
         Returns the number of rows written, counted while writing.
         """
+        return int(self.replace_observed(df, name)["rows"])
+
+    def replace_observed(
+        self,
+        df: DataFrame,
+        name: str,
+        metrics: dict[str, Column] | None = None,
+        columns: Sequence[str] | None = None,
+    ) -> dict:
+        """Replace ``name`` with ``df`` and return aggregates observed during the same write.
+
+        ``rows`` (rows written) is always observed; ``metrics`` adds named
+        aggregates over ``df``.  When ``columns`` is given, only those columns
+        are stored, so helper columns can feed a metric without reaching the
+        table.  A metric over no rows is 0 rather than NULL.
+        """
         namespace, _ = self.split(name)
         self.create_namespace(namespace)
         path = f"{self.location(name)}/{_version_tag()}"
         observed = Observation(f"written_{uuid.uuid4().hex}")
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        written = int(observed.get.get("rows", 0) or 0)
+        wanted = {"rows": F.count(F.lit(1))} | dict(metrics or {})
+        watched = df.observe(observed, *[m.alias(k) for k, m in wanted.items()])
+        if columns is not None:
+            watched = watched.select(*columns)
+        watched.write.mode("errorifexists").parquet(path)
+        values = observed.get
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM parquet.`{path}`"
         )
-        return written
+        return {k: values.get(k) or 0 for k in wanted}
 
     def rewrite(self, name: str, rename: dict[str, str] | None = None, drop: Sequence[str] = ()) -> int:
         """Rename and drop columns by rewriting the table into a new version."""

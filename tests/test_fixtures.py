@@ -260,3 +260,12 @@ def test_edge_daily_reload(spark, edge, lake):
     emptied = loads.apply_reloads(lake, name, later, same_rows)
     assert emptied == [date(2024, 3, 1)]
     assert table() == [2, 6]
+
+
+def test_jobs_on_an_empty_source(spark, lake):
+    empty = spark.createDataFrame([], RAW_SCHEMA)
+    assert jobs.extract(lake, empty).first().records_extracted == 0
+    assert lake.table("sales.raw_transactions").count() == 0
+    record = jobs.transform_stats(lake)
+    assert (record["records_input"], record["records_output"]) == (0, 0)
+    assert record["metrics"] == {"total_revenue": 0.0, "total_orders": 0, "unique_regions": 0}
