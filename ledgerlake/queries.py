@@ -490,8 +490,18 @@ def feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -------------------------------------------------------------------- streaming
-def _stream_source(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int | None = 1) -> DataFrame:
-    schema = spark.read.parquet(table_path(data_dir, table)).schema
+# Files taken per micro-batch: bounds a batch's size and how much a restart redoes.
+STREAM_FILES_PER_TRIGGER = 64
+
+
+def _stream_source(
+    spark: SparkSession, data_dir: str, table: str, files_per_trigger: int | None = STREAM_FILES_PER_TRIGGER
+) -> DataFrame:
+    """Stream one table of the folder: its own folder of files, or its single file."""
+    path = table_path(data_dir, table)
+    schema = spark.read.parquet(path).schema
+    if streams.is_folder(spark, path):
+        return streams.file_stream(spark, path, schema, "*.parquet", files_per_trigger)
     return streams.file_stream(spark, data_dir, schema, f"{table}.parquet", files_per_trigger)
 
 

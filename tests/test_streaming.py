@@ -119,3 +119,14 @@ def test_feed_stream_loads_each_message_once(spark, lake, odd):
     assert _multiset(loaded) == _multiset(feed.accepted(feed.parse_feed(messages)))
     assert loaded.count() + quarantined.count() == messages.count()
     assert loaded.select("feed_offset").distinct().count() == loaded.count()
+
+
+def test_table_stored_as_a_folder_streams_from_that_folder(spark, lake, odd):
+    from ledgerlake import queries as q
+
+    folder = f"{lake.root}/tables"
+    raw = read_table(spark, odd, RAW_TRANSACTIONS)
+    _land(raw, f"{folder}/raw_transactions.parquet", "loaded_at", parts=4)
+    got = q.stream_summary(spark, folder)
+    want = summarize(raw).select(*SUMMARY_COLUMNS)
+    assert _approx_rows(got) == _approx_rows(want)
