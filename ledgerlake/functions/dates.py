@@ -22,10 +22,20 @@ def sale_day(text: Column | str) -> Column:
     """Parse sale-day text into a DATE, or NULL when it is not a real day.
 
     The text is trimmed of white space and must then be exactly ``yyyy-MM-dd``
-    naming a real calendar day (``2024-02-30`` and ``2024-13-45`` give NULL).
+    naming a real calendar day of years 1 to 9999 (``2024-02-30``,
+    ``2024-13-45`` and ``0000-01-01`` give NULL).  The calendar check is plain
+    arithmetic, so no row pays for a failed parse.
     """
     trimmed = strip_white(text)
-    return F.when(trimmed.rlike(ISO_DAY_PATTERN), F.try_to_date(trimmed, "yyyy-MM-dd"))
+    year = F.substring(trimmed, 1, 4).try_cast("int")
+    month = F.substring(trimmed, 6, 2).try_cast("int")
+    day = F.substring(trimmed, 9, 2).try_cast("int")
+    leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+    days_in_month = (
+        F.when(month == 2, F.when(leap, 29).otherwise(28)).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    )
+    real = trimmed.rlike(ISO_DAY_PATTERN) & (year >= 1) & month.between(1, 12) & day.between(1, days_in_month)
+    return F.when(real, F.make_date(year, month, day))
 
 
 def day_start(ts: Column | str) -> Column:

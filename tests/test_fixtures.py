@@ -269,3 +269,29 @@ def test_jobs_on_an_empty_source(spark, lake):
     record = jobs.transform_stats(lake)
     assert (record["records_input"], record["records_output"]) == (0, 0)
     assert record["metrics"] == {"total_revenue": 0.0, "total_orders": 0, "unique_regions": 0}
+
+
+def test_sale_day_accepts_only_real_days(spark):
+    # Made-up date texts: real days, impossible days, other layouts, padding and junk.
+    texts = {
+        "2024-02-29": date(2024, 2, 29),
+        " 2024-03-15 ": date(2024, 3, 15),
+        "\t2000-02-29\n": date(2000, 2, 29),
+        "9999-12-31": date(9999, 12, 31),
+        "2023-02-29": None,
+        "1900-02-29": None,
+        "2024-04-31": None,
+        "2024-13-45": None,
+        "2024-00-10": None,
+        "0000-01-01": None,
+        "2024/03/15": None,
+        "15/03/2024": None,
+        "2024-3-15": None,
+        "+024-03-15": None,
+        "2024-03-15T00:00": None,
+        "n/a": None,
+        "": None,
+    }
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "date string")
+    got = {r.date: r.day for r in df.select("date", sale_day("date").alias("day")).collect()}
+    assert got == texts | {None: None}
