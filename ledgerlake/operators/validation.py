@@ -41,23 +41,31 @@ def rule_columns(df: DataFrame) -> dict[str, Column]:
 
 
 def validate(df: DataFrame) -> DataFrame:
-    """Adds ``sale_date``, ``reasons`` (array, in rule order) and ``is_valid``."""
+    """Adds ``sale_date``, ``reasons`` (array, in rule order) and ``is_valid``.
+
+    ``reasons`` concatenates one-element arrays, one per broken rule; unlike
+    filtering NULLs out of an array with a lambda, this stays in generated code.
+    """
     rules = rule_columns(df)
-    reasons = F.array_compact(F.array(*[F.when(rules[r], F.lit(r)) for r in REASONS]))
+    no_reason = F.array().cast("array<string>")
+    reasons = F.concat(*[F.when(rules[r], F.array(F.lit(r))).otherwise(no_reason) for r in REASONS])
     return (
         df.withColumn("sale_date", sale_day("date"))
         .withColumn("reasons", reasons)
-        .withColumn("is_valid", F.size("reasons") == 0)
+        .withColumn("is_valid", ~_any(rules.values()))
     )
 
 
+def _any(conditions) -> Column:
+    combined = None
+    for cond in conditions:
+        combined = cond if combined is None else (combined | cond)
+    return combined
+
+
 def valid_rows(df: DataFrame) -> DataFrame:
     """Only the rows that break no rule, values as stored."""
-    rules = rule_columns(df)
-    broken = None
-    for cond in rules.values():
-        broken = cond if broken is None else (broken | cond)
-    return df.where(~broken)
+    return df.where(~_any(rule_columns(df).values()))
 
 
 def outcome_report(df: DataFrame) -> DataFrame:
@@ -67,9 +75,7 @@ def outcome_report(df: DataFrame) -> DataFrame:
     into five; a row with several reasons counts under each.
     """
     rules = rule_columns(df)
-    any_broken = None
-    for cond in rules.values():
-        any_broken = cond if any_broken is None else (any_broken | cond)
+    any_broken = _any(rules.values())
     counts = df.agg(
         *[F.count(F.when(rules[r], F.lit(1))).alias(r) for r in REASONS],
         F.count(F.when(~any_broken, F.lit(1))).alias(VALID),

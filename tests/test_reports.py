@@ -196,3 +196,33 @@ def test_canonical_summary_merges_spelling_variants(spark):
         ("caf\u00e9", "caf\u00e9 & th\u00e9"): (2, 2, 3.0, 1.5),
         (None, "toys"): (2, 1, 6.0, 6.0),
     }
+
+
+def _python_sale_day(text):
+    from datetime import date
+
+    t = (text or "").strip()
+    if len(t) != 10 or t[4] != "-" or t[7] != "-" or not (t[:4] + t[5:7] + t[8:]).isdigit() or not t.isascii():
+        return None
+    try:
+        return date(int(t[:4]), int(t[5:7]), int(t[8:]))
+    except ValueError:
+        return None
+
+
+def test_clean_validate_reasons_per_row(spark, odd):
+    want = []
+    for r in _raw_rows(spark, odd):
+        day = _python_sale_day(r.date)
+        reasons = []
+        if r.region is None or not r.region.strip() or r.category is None or not r.category.strip():
+            reasons.append("missing_key")
+        if r.orders is None or r.revenue is None:
+            reasons.append("missing_measure")
+        if day is None:
+            reasons.append("bad_date")
+        if (r.orders is not None and r.orders < 0) or (r.revenue is not None and r.revenue < 0):
+            reasons.append("negative_measure")
+        want.append(repr(tuple(r) + (day, reasons, not reasons)))
+    got = [repr(tuple(r)[:-2] + (list(r.reasons), r.is_valid)) for r in q.clean_validate(spark, odd).collect()]
+    assert sorted(got) == sorted(want)
