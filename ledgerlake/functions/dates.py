@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.spaces import strip_white
 
-# Exactly four, two and two ASCII digits, matched after trimming white space.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Exactly four, two and two ASCII digits, matched after trimming white space;
+# year 0000 is not a calendar year.
+ISO_DAY_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def sale_day(text: Column | str) -> Column:
@@ -23,19 +24,14 @@ def sale_day(text: Column | str) -> Column:
 
     The text is trimmed of white space and must then be exactly ``yyyy-MM-dd``
     naming a real calendar day of years 1 to 9999 (``2024-02-30``,
-    ``2024-13-45`` and ``0000-01-01`` give NULL).  The calendar check is plain
-    arithmetic, so no row pays for a failed parse.
+    ``2024-13-45`` and ``0000-01-01`` give NULL).  The trimmed text appears
+    only twice in the expression, which matters where Spark evaluates it
+    without eliminating common subexpressions, as in filters pushed below an
+    aggregate or inferred from a join.
     """
     trimmed = strip_white(text)
-    year = F.substring(trimmed, 1, 4).try_cast("int")
-    month = F.substring(trimmed, 6, 2).try_cast("int")
-    day = F.substring(trimmed, 9, 2).try_cast("int")
-    leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-    days_in_month = (
-        F.when(month == 2, F.when(leap, 29).otherwise(28)).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
-    )
-    real = trimmed.rlike(ISO_DAY_PATTERN) & (year >= 1) & month.between(1, 12) & day.between(1, days_in_month)
-    return F.when(real, F.make_date(year, month, day))
+    shaped = trimmed.rlike(ISO_DAY_PATTERN)
+    return F.when(shaped, F.try_to_date(trimmed, "yyyy-MM-dd"))
 
 
 def day_start(ts: Column | str) -> Column:

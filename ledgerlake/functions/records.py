@@ -28,12 +28,13 @@ def descending_nulls_last_key(measure: Column, tie: Column) -> Column:
 
 
 def ordered_records(sort_key: Column, record: Column) -> Column:
-    """Aggregate: collect ``record`` values into one array ordered by ``sort_key``.
+    """Aggregate: collect the non-NULL ``record`` values into one array ordered by ``sort_key``.
 
     ``collect_list`` has no defined order, so the key travels with each record
     and the array is sorted after collection.
     """
-    pairs = F.sort_array(F.collect_list(F.struct(sort_key.alias("k"), record.alias("r"))))
+    pair = F.when(record.isNotNull(), F.struct(sort_key.alias("k"), record.alias("r")))
+    pairs = F.sort_array(F.collect_list(pair))
     return F.transform(pairs, lambda p: p["r"])
 
 

@@ -129,8 +129,11 @@ def monthly_revenue(raw: DataFrame, keep_unknown: bool = True) -> DataFrame:
 
 def month_series_chart(raw: DataFrame, chart_type: str, title: str) -> DataFrame:
     """A one-series chart of revenue along calendar months, in month order."""
-    months = monthly_revenue(raw, keep_unknown=False)
-    record = F.struct(F.col("month"), F.col("revenue"))
+    months = monthly_revenue(raw)
+    # Rows of unreadable days have a NULL month; a NULL record is not collected,
+    # so they drop out without a filter that Spark would push below the
+    # aggregate and evaluate per transaction row.
+    record = F.when(F.col("month").isNotNull(), F.struct(F.col("month"), F.col("revenue")))
     data = months.agg(ordered_records(F.col("month"), record).alias("data"))
     return data.select(
         F.lit(chart_type).alias("type"),
