@@ -173,7 +173,9 @@ class Lakehouse:
         as days, and not for a handful, where each task writes few files anyway.
 
         The new table is written to a fresh folder before the name is moved to
-        it, so a failed load leaves the previous definition readable.
+        it, so a failed load leaves the previous definition readable.  Moving
+        the name is a drop followed by a create, so a reader at that instant
+        may find no table; replaceable tables (``replace``) have no such gap.
         Partition overwrites on this table are dynamic: an ``INSERT OVERWRITE``
         replaces only the partitions its rows fall in.
         """
