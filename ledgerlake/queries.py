@@ -617,8 +617,8 @@ def canonical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the reports whose result plain SQL can
-# state, over views named after the tables.  Tests compare each report with
+# The result of each report that plain SQL can state, written as a DuckDB
+# statement over views named after the tables.  Tests compare each report with
 # its statement; doubles are compared with a tolerance and ratios may differ
 # by one cent where the exact quotient sits on a half cent.
 
