@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions.spaces import strip_white
 
@@ -71,8 +72,26 @@ def _number_field(doc: Column, name: str) -> Column:
     )
 
 
+# The declared schema of a payload: each field is read by name and must have
+# the JSON type its Spark type allows (see the readers above), never inferred
+# from the data.
+MESSAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("date", T.StringType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("revenue", T.DoubleType()),
+        T.StructField("channel", T.StringType()),
+    ]
+)
+
+_READERS = {T.StringType: _text_field, T.LongType: _integer_field, T.DoubleType: _number_field}
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
-    """Parse every message; adds the parsed fields and ``outcome``.
+    """Parse every message against ``MESSAGE_SCHEMA``; adds the parsed fields and ``outcome``.
 
     One row out per message in, so accepted plus rejected always equals input.
     """
@@ -80,19 +99,11 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     parsed = feed.withColumn("__doc", F.try_parse_json(trimmed)).withColumn("__trimmed", trimmed)
     doc = F.col("__doc")
     is_object = doc.isNotNull() & _json_type(doc).startswith("OBJECT") & F.col("__trimmed").endswith("}")
-    out = parsed.select(
-        "feed_offset",
-        "received_at",
-        "source",
-        F.when(is_object, _integer_field(doc, "id")).alias("id"),
-        F.when(is_object, _text_field(doc, "date")).alias("date"),
-        F.when(is_object, _text_field(doc, "region")).alias("region"),
-        F.when(is_object, _text_field(doc, "category")).alias("category"),
-        F.when(is_object, _integer_field(doc, "orders")).alias("orders"),
-        F.when(is_object, _number_field(doc, "revenue")).alias("revenue"),
-        F.when(is_object, _text_field(doc, "channel")).alias("channel"),
-        is_object.alias("__is_object"),
-    )
+    fields = [
+        F.when(is_object, _READERS[type(f.dataType)](doc, f.name)).cast(f.dataType).alias(f.name)
+        for f in MESSAGE_SCHEMA.fields
+    ]
+    out = parsed.select("feed_offset", "received_at", "source", *fields, is_object.alias("__is_object"))
     outcome = (
         F.when(~F.col("__is_object"), F.lit(MALFORMED))
         .when(F.col("id").isNull(), F.lit(MISSING_ID))
