@@ -105,7 +105,7 @@ class Lakehouse:
 
     def exists(self, name: str) -> bool:
         namespace, table = self.split(name)
-        return self.spark.catalog.tableExists(_clean(table), self.database(namespace))
+        return self.spark.catalog.tableExists(f"`{self.database(namespace)}`.`{_clean(table)}`")
 
     def table(self, name: str) -> DataFrame:
         """Read a whole table by its logical name."""

@@ -130,3 +130,31 @@ def test_table_stored_as_a_folder_streams_from_that_folder(spark, lake, odd):
     got = q.stream_summary(spark, folder)
     want = summarize(raw).select(*SUMMARY_COLUMNS)
     assert _approx_rows(got) == _approx_rows(want)
+
+
+def test_summary_stream_recovers_from_a_failed_batch(spark, lake, odd):
+    import pytest
+
+    raw = read_table(spark, odd, RAW_TRANSACTIONS)
+    checkpoint = f"{lake.root}/checkpoints/failing"
+    landing = f"{lake.root}/landing"
+    _land(raw, landing, "loaded_at", parts=4)
+    calls = []
+
+    def fail_first(batch):
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("the writer was lost")
+        return batch
+
+    def start(finish):
+        source = streams.file_stream(spark, landing, raw.schema, files_per_trigger=1)
+        return streams.maintain_table(streams.summary_stream(source), lake, "sales.sales_summary", checkpoint,
+                                      finish=finish)
+
+    with pytest.raises(Exception):
+        streams.run(start(fail_first))
+    assert not lake.exists("sales.sales_summary")
+    streams.run(start(None))
+    want = summarize(raw).select(*SUMMARY_COLUMNS)
+    assert _approx_rows(lake.table("sales.sales_summary")) == _approx_rows(want)
