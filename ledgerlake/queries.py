@@ -591,6 +591,14 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.table("sales.feed_transactions")
 
 
+def feed_deduplicated_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed summary with each redelivered payload counted once, at its first delivery."""
+    once = feed_source.first_deliveries(read_table(spark, data_dir, TRANSACTION_FEED))
+    return summary.summarize(once, row_count="messages").select(
+        "region", "product_category", "messages", "total_orders", "total_revenue", "avg_order_value"
+    )
+
+
 # ------------------------------------------------------------------ data quality
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sale day: rows, rows on time for the daily run, late rows and revenue, and the worst delay."""

@@ -15,6 +15,8 @@ Anything else gives NULL.  Messages that fail are kept with a reason
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,9 +92,11 @@ MESSAGE_SCHEMA = T.StructType(
 _READERS = {T.StringType: _text_field, T.LongType: _integer_field, T.DoubleType: _number_field}
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
+def parse_feed(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse every message against ``MESSAGE_SCHEMA``; adds the parsed fields and ``outcome``.
 
+    ``keep`` names further input columns to carry along.
+
     One row out per message in, so accepted plus rejected always equals input.
     """
     trimmed = strip_white("payload")
@@ -103,7 +107,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         F.when(is_object, _READERS[type(f.dataType)](doc, f.name)).cast(f.dataType).alias(f.name)
         for f in MESSAGE_SCHEMA.fields
     ]
-    out = parsed.select("feed_offset", "received_at", "source", *fields, is_object.alias("__is_object"))
+    out = parsed.select("feed_offset", "received_at", "source", *keep, *fields, is_object.alias("__is_object"))
     outcome = (
         F.when(~F.col("__is_object"), F.lit(MALFORMED))
         .when(F.col("id").isNull(), F.lit(MISSING_ID))
@@ -125,3 +129,18 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def outcome_counts(parsed: DataFrame) -> DataFrame:
     """Messages per sending system and outcome."""
     return parsed.groupBy("source", "outcome").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Accepted messages with redeliveries removed: one row per distinct payload, at its earliest offset.
+
+    A redelivery carries the same payload under a new offset.  Payloads are
+    compared after trimming, through their SHA-256 digest, so the shuffle key
+    is short and collisions are out of reach at any feed size; the minimum is
+    a decomposable aggregate, so a payload delivered very many times still
+    costs one partial row per task.
+    """
+    digested = feed.withColumn("__digest", F.sha2(strip_white("payload"), 256))
+    rows = parse_feed(digested, keep=("__digest",)).where(F.col("outcome") == F.lit(ACCEPTED))
+    earliest = F.min(F.struct(*[F.col(c) for c in PARSED_COLUMNS])).alias("m")
+    return rows.groupBy("__digest").agg(earliest).select("m.*")

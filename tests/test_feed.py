@@ -123,3 +123,36 @@ def test_accepted_plus_rejected_is_input(spark, odd):
     assert feed.accepted(parsed).count() + feed.rejected(parsed).count() == total
     reasons = {r.reason for r in feed.rejected(parsed).select("reason").distinct().collect()}
     assert reasons <= {feed.MALFORMED, feed.MISSING_ID}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf01"])
+def test_deduplicated_summary_counts_each_payload_once(spark, folder, request):
+    from collections import defaultdict
+
+    from ledgerlake import queries as q
+
+    data_dir = request.getfixturevalue(folder)
+    first = {}
+    for r in read_table(spark, data_dir, TRANSACTION_FEED).collect():
+        parsed = python_parse(r.payload)
+        key = r.payload.strip()
+        if parsed[0] == feed.ACCEPTED and (key not in first or r.feed_offset < first[key][0]):
+            first[key] = (r.feed_offset, parsed)
+    groups = defaultdict(lambda: [0, [], []])
+    for _, parsed in first.values():
+        g = groups[(parsed[3], parsed[4])]
+        g[0] += 1
+        g[1].append(parsed[5])
+        g[2].append(parsed[6])
+    got = {(r.region, r.product_category): r for r in q.feed_deduplicated_summary(spark, data_dir).collect()}
+    assert set(got) == set(groups)
+    for key, (messages, orders, revenue) in groups.items():
+        row = got[key]
+        orders = [o for o in orders if o is not None]
+        revenue = [v for v in revenue if v is not None]
+        assert row.messages == messages
+        assert row.total_orders == (sum(orders) if orders else None)
+        if revenue:
+            assert math.isclose(row.total_revenue, sum(revenue), rel_tol=1e-9, abs_tol=1e-6)
+        else:
+            assert row.total_revenue is None

@@ -44,7 +44,8 @@ READ_ONLY_REPORTS = [
     q.money_text_query, q.record_json_query, q.record_array, q.feed_parse_errors, q.sql_over_view,
     q.project_rename, q.approx_distinct_regions, q.approx_distinct_ids_by_region, q.validated_summary,
     q.daily_summary, q.window_summary, q.latest_version_per_id, q.validation_report, q.current_reload_per_day,
-    q.summary_after_reloads, q.channel_summary,
+    q.summary_after_reloads, q.channel_summary, q.late_arrivals, q.duplicate_report, q.reload_impact,
+    q.feed_deduplicated_summary, q.feed_summary,
 ]
 
 
@@ -53,3 +54,9 @@ def test_no_python_in_the_plan(spark, odd, report):
     plan = _plan(report(spark, odd))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert python_node not in plan, (report.__name__, python_node)
+
+
+def test_canonical_keys_run_python_only_on_aggregated_rows(spark, odd):
+    plan = _plan(q.canonical_summary(spark, odd))
+    python_at = plan.index("ArrowEvalPython")
+    assert python_at < plan.index("partial_sum", python_at) < plan.index("FileScan", python_at)
