@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import sale_day, window_for
@@ -46,3 +46,27 @@ def lateness_by_sale_day(raw: DataFrame, day_text: str = "date", arrival: str =
         F.coalesce(F.sum(F.when(late, F.col("revenue").cast("double"))), F.lit(0.0)).alias("late_revenue"),
         F.max("days_late").alias("max_days_late"),
     )
+
+
+def region_totals_by_run(raw: DataFrame, arrival: str = "loaded_at") -> DataFrame:
+    """Region totals as each daily run saw them: cumulative over rows loaded before the run's day.
+
+    The 02:00 run of day D sees every row loaded before D, so rows loaded on
+    day A first count in the run of A + 1.  Rows are first summed per region
+    and arrival day, which bounds the window's input by regions times days
+    whatever the table's size, and a running sum per region then carries the
+    totals forward.  One row per region and run day on which its total changed.
+    """
+    daily = raw.groupBy("region", F.date_add(F.to_date(F.col(arrival)), 1).alias("run_day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("revenue").cast("double")).alias("revenue"),
+        F.sum(F.col("orders").cast("bigint")).alias("orders"),
+    )
+    so_far = Window.partitionBy("region").orderBy("run_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(
+        "region",
+        "run_day",
+        F.sum("rows").over(so_far).cast("bigint").alias("rows"),
+        F.sum("revenue").over(so_far).alias("revenue"),
+        F.sum("orders").over(so_far).alias("orders"),
+    )

@@ -605,6 +605,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.lateness_by_sale_day(_raw(spark, data_dir))
 
 
+def region_revenue_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region totals as each daily run knew them, from the rows loaded before its day."""
+    return windows.region_totals_by_run(_raw(spark, data_dir))
+
+
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeats and restated transaction ids in the raw table."""
     return versions.duplicate_report(_raw(spark, data_dir))
@@ -892,3 +897,10 @@ SELECT region, product_category, COUNT(*)::BIGINT AS variants,
        SUM(total_orders)::BIGINT AS total_orders, SUM(total_revenue)::DOUBLE AS total_revenue,
        ROUND(SUM(total_revenue)::DOUBLE / NULLIF(SUM(total_orders), 0)::DOUBLE, 2) AS avg_order_value
 FROM keyed GROUP BY 1, 2"""
+
+REGION_REVENUE_BY_RUN_SQL = """
+SELECT region, run_day,
+       SUM(n) OVER w::BIGINT AS rows, SUM(rev) OVER w::DOUBLE AS revenue, SUM(o) OVER w::BIGINT AS orders
+FROM (SELECT region, CAST(loaded_at AS DATE) + 1 AS run_day, COUNT(*) AS n, SUM(revenue) AS rev, SUM(orders) AS o
+      FROM raw_transactions GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY region ORDER BY run_day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""

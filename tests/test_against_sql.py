@@ -54,6 +54,7 @@ CASES = [
     (q.duplicate_report, q.DUPLICATE_REPORT_SQL),
     (q.reload_impact, q.RELOAD_IMPACT_SQL),
     (q.canonical_summary, q.CANONICAL_SUMMARY_SQL),
+    (q.region_revenue_by_run, q.REGION_REVENUE_BY_RUN_SQL),
 ]
 
 

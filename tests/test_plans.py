@@ -45,7 +45,7 @@ READ_ONLY_REPORTS = [
     q.project_rename, q.approx_distinct_regions, q.approx_distinct_ids_by_region, q.validated_summary,
     q.daily_summary, q.window_summary, q.latest_version_per_id, q.validation_report, q.current_reload_per_day,
     q.summary_after_reloads, q.channel_summary, q.late_arrivals, q.duplicate_report, q.reload_impact,
-    q.feed_deduplicated_summary, q.feed_summary,
+    q.feed_deduplicated_summary, q.feed_summary, q.region_revenue_by_run,
 ]
 
 
