@@ -27,32 +27,42 @@ from pyspark.sql.functions import pandas_udf
 
 from ledgerlake.functions.numbers import divide_round
 
-_REGION_GAPS = re.compile(r"[\s_]+")
-_CATEGORY_GAPS = re.compile(r"\s+")
+# Runs of white space (and, in region codes, underscores) and what replaces them.
+REGION_GAPS = (r"[\s_]+", "-")
+CATEGORY_GAPS = (r"\s+", " ")
 
 
-def canonical_region_text(value: str | None) -> str | None:
+def canonical_text(value: str | None, gaps: tuple[str, str]) -> str | None:
+    """NFC, trimmed of white space, lower-cased, runs of ``gaps[0]`` written as ``gaps[1]``."""
     if value is None:
         return None
-    text = unicodedata.normalize("NFC", value).strip().lower()
-    return _REGION_GAPS.sub("-", text)
+    return re.sub(gaps[0], gaps[1], unicodedata.normalize("NFC", value).strip().lower())
 
 
-def canonical_category_text(value: str | None) -> str | None:
-    if value is None:
-        return None
-    text = unicodedata.normalize("NFC", value).strip().lower()
-    return _CATEGORY_GAPS.sub(" ", text)
+def _canonical_udf(gaps: tuple[str, str]):
+    """An Arrow-batched version of ``canonical_text``.
+
+    The function is built here, not at module level, so that it travels to the
+    executors by value and needs nothing from this package there.
+    """
+    pattern, replacement = gaps
+
+    def canonical(values: pd.Series) -> pd.Series:
+        import re as re_
+        import unicodedata as ud
+
+        gap = re_.compile(pattern)
+
+        def one(v: str) -> str:
+            return gap.sub(replacement, ud.normalize("NFC", v).strip().lower())
 
+        return values.map(one, na_action="ignore")
 
-@pandas_udf(T.StringType())
-def canonical_region(values: pd.Series) -> pd.Series:
-    return values.map(canonical_region_text, na_action="ignore")
+    return pandas_udf(canonical, T.StringType())
 
 
-@pandas_udf(T.StringType())
-def canonical_category(values: pd.Series) -> pd.Series:
-    return values.map(canonical_category_text, na_action="ignore")
+canonical_region = _canonical_udf(REGION_GAPS)
+canonical_category = _canonical_udf(CATEGORY_GAPS)
 
 
 def canonical_summary(
