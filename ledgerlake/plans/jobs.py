@@ -53,6 +53,18 @@ class RunContext:
         return cls(**values)
 
 
+def tag_run(df: DataFrame, run: RunContext) -> DataFrame:
+    """Add the run's identity (execution id, pipeline, task, environment) as literal columns."""
+    return df.withColumns(
+        {
+            "execution_id": F.lit(run.execution_id),
+            "pipeline": F.lit(run.pipeline),
+            "task": F.lit(run.task),
+            "environment": F.lit(run.environment),
+        }
+    )
+
+
 def table_function(df: DataFrame, fn: Callable[..., DataFrame], *args, **kwargs) -> DataFrame:
     """Apply a user's table-to-table step with positional arguments."""
     return df.transform(fn, *args, **kwargs)

@@ -370,6 +370,12 @@ def daily_etl(
     return jobs.daily_etl(lake, _raw(spark, data_dir), _as_of_day(as_of), repo_id, run)
 
 
+def run_context(spark: SparkSession, data_dir: str, task: str = "extract") -> DataFrame:
+    """The rows a task read, tagged with the run identity found in the session's settings."""
+    read = _raw(spark, data_dir).agg(F.count(F.lit(1)).alias("rows_read"))
+    return jobs.tag_run(read, jobs.RunContext.from_session(spark, task))
+
+
 def table_scan(spark: SparkSession, data_dir: str, name: str = RAW_NAME) -> DataFrame:
     """Store the raw rows under ``name`` and read the whole table back by name in SQL."""
     lake = _lake(spark, "table_scan")
@@ -904,3 +910,8 @@ SELECT region, run_day,
 FROM (SELECT region, CAST(loaded_at AS DATE) + 1 AS run_day, COUNT(*) AS n, SUM(revenue) AS rev, SUM(orders) AS o
       FROM raw_transactions GROUP BY 1, 2)
 WINDOW w AS (PARTITION BY region ORDER BY run_day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+RUN_CONTEXT_SQL = """
+SELECT COUNT(*)::BIGINT AS rows_read, 'local-run' AS execution_id, 'daily_etl' AS pipeline, 'extract' AS task,
+       'development' AS environment
+FROM raw_transactions"""

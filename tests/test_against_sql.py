@@ -55,6 +55,7 @@ CASES = [
     (q.reload_impact, q.RELOAD_IMPACT_SQL),
     (q.canonical_summary, q.CANONICAL_SUMMARY_SQL),
     (q.region_revenue_by_run, q.REGION_REVENUE_BY_RUN_SQL),
+    (q.run_context, q.RUN_CONTEXT_SQL),
 ]
 
 

@@ -161,11 +161,15 @@ def test_daily_etl_stops_at_failing_stage(spark, golden, lake):
 
 def test_run_context_comes_from_session_settings(spark, golden, lake):
     spark.conf.set("spark.workflow.executionId", "run-42")
+    spark.conf.set("spark.workflow.environment", "production")
     try:
         run = jobs.RunContext.from_session(spark, "extract")
         assert jobs.extract(lake, golden, run=run).first()["execution_id"] == "run-42"
+        tagged = jobs.tag_run(golden.agg(F.count("*").alias("rows_read")), run).first()
+        assert tuple(tagged) == (5, "run-42", "daily_etl", "extract", "production")
     finally:
         spark.conf.unset("spark.workflow.executionId")
+        spark.conf.unset("spark.workflow.environment")
 
 
 # ------------------------------------------------------------------ edge rows
