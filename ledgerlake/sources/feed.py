@@ -141,6 +141,9 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     costs one partial row per task.
     """
     digested = feed.withColumn("__digest", F.sha2(strip_white("payload"), 256))
-    rows = parse_feed(digested, keep=("__digest",)).where(F.col("outcome") == F.lit(ACCEPTED))
-    earliest = F.min(F.struct(*[F.col(c) for c in PARSED_COLUMNS])).alias("m")
-    return rows.groupBy("__digest").agg(earliest).select("m.*")
+    rows = parse_feed(digested, keep=("__digest",))
+    # Rejected messages become NULL, which the minimum skips.  Filtering them
+    # out first would put the whole parse into a pushed-down filter as well.
+    record = F.when(F.col("outcome") == F.lit(ACCEPTED), F.struct(*[F.col(c) for c in PARSED_COLUMNS]))
+    earliest = rows.groupBy("__digest").agg(F.min(record).alias("m"))
+    return earliest.where(F.col("m").isNotNull()).select("m.*")
