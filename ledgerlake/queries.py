@@ -411,14 +411,21 @@ def namespaced_tables(
     for namespace in namespaces:
         lake.create_namespace(namespace)
     lake.replace(_raw(spark, data_dir), RAW_NAME)
-    report = []
-    for namespace in namespaces:
-        names = lake.tables(namespace)
-        rows = sum(lake.table(f"{namespace}.{t}").count() for t in names)
-        report.append((environment, namespace, len(names), rows))
-    return spark.createDataFrame(
-        report, "environment string, namespace string, table_count bigint, row_count bigint"
-    )
+    # One row per table from the catalog listing, unioned with the stored rows'
+    # counts; nothing is counted on the driver.
+    per_table = [
+        lake.table(f"{namespace}.{t}").agg(
+            F.lit(namespace).alias("namespace"), F.lit(1).cast("bigint").alias("tables"), F.count(F.lit(1)).alias("rows")
+        )
+        for namespace in namespaces
+        for t in lake.tables(namespace)
+    ]
+    declared = spark.createDataFrame([(n, 0, 0) for n in namespaces], "namespace string, tables bigint, rows bigint")
+    for counted in per_table:
+        declared = declared.unionByName(counted)
+    return declared.groupBy("namespace").agg(
+        F.sum("tables").cast("bigint").alias("table_count"), F.sum("rows").cast("bigint").alias("row_count")
+    ).select(F.lit(environment).alias("environment"), "namespace", "table_count", "row_count")
 
 
 def table_function(spark: SparkSession, data_dir: str) -> DataFrame:
