@@ -173,9 +173,10 @@ class Lakehouse:
         as days, and not for a handful, where each task writes few files anyway.
 
         The new table is written to a fresh folder before the name is moved to
-        it, so a failed load leaves the previous definition readable.  Moving
-        the name is a drop followed by a create, so a reader at that instant
-        may find no table; replaceable tables (``replace``) have no such gap.
+        it, so a failed load leaves the previous definition readable.  The new
+        definition is built under a staging name and then renamed over the old
+        one; between that drop and rename a reader may find no table, a gap
+        that replaceable tables (``replace``) do not have.
         Partition overwrites on this table are dynamic: an ``INSERT OVERWRITE``
         replaces only the partitions its rows fall in.
         """
@@ -194,16 +195,21 @@ class Lakehouse:
         schema = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in ordered.schema.fields)
         partitioned = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
         qualified = self.qualified(name)
-        if self._is_view(name):
-            self.spark.sql(f"DROP VIEW IF EXISTS {qualified}")
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        # The new definition is complete, partitions included, under a staging
+        # name before the old one goes; the swap is two catalog statements.
+        namespace, table = self.split(name)
+        staging = self.qualified(f"{namespace}.{table}_{path.rsplit('/', 1)[-1]}")
         self.spark.sql(
-            f"CREATE TABLE {qualified} ({schema}) USING parquet {partitioned} "
+            f"CREATE TABLE {staging} ({schema}) USING parquet {partitioned} "
             f"LOCATION '{path}' OPTIONS (partitionOverwriteMode 'dynamic')"
         )
         if partition_by:
-            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {staging} RECOVER PARTITIONS")
+        if self._is_view(name):
+            self.spark.sql(f"DROP VIEW IF EXISTS {qualified}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        self.spark.sql(f"ALTER TABLE {staging} RENAME TO {qualified}")
         return written
 
     def _is_view(self, name: str) -> bool:
