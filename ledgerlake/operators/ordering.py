@@ -22,14 +22,16 @@ class ResultTooLarge(RuntimeError):
 
 
 def fetch_capped(rows: DataFrame, cap: int = 1000) -> DataFrame:
-    """Return ``rows`` if it has at most ``cap`` rows, else raise ``ResultTooLarge``.
+    """Deliver ``rows`` to the caller if there are at most ``cap`` of them, else raise ``ResultTooLarge``.
 
-    Only ``cap + 1`` rows are ever counted, so an oversized result is detected
-    without computing all of it.
+    The rows are fetched once, and never more than ``cap + 1`` of them, so
+    the driver's memory is bounded by the cap and an oversized result is
+    refused without computing all of it.  The fetched rows come back as a
+    small local relation, so nothing is recomputed when the caller reads it.
     """
     if cap < 0:
         raise ValueError("cap must be non-negative")
-    seen = rows.limit(cap + 1).count()
-    if seen > cap:
+    fetched = rows.limit(cap + 1).collect()
+    if len(fetched) > cap:
         raise ResultTooLarge(f"result has more than cap={cap} rows")
-    return rows
+    return rows.sparkSession.createDataFrame(fetched, rows.schema)
