@@ -175,3 +175,24 @@ def register_feed_tables(lake: Lakehouse, path: str, accepted: str, quarantine:
         f"SELECT feed_offset, received_at, source, outcome AS reason "
         f"FROM parquet.`{path}` WHERE outcome <> '{ACCEPTED}'"
     )
+
+
+def keep_summary_current(
+    spark: SparkSession,
+    landing: str,
+    schema: T.StructType,
+    lake: Lakehouse,
+    name: str,
+    checkpoint: str,
+    every: str = "1 minute",
+    files_per_trigger: int | None = 64,
+) -> StreamingQuery:
+    """Start the region and category summary as a long-running stream that refreshes ``name`` every ``every``.
+
+    This is the dashboard's feed: new files in ``landing`` are folded into the
+    running summary at each trigger and the table is replaced with the new
+    totals.  The caller stops the returned query; a restart with the same
+    checkpoint resumes where it stopped.
+    """
+    source = file_stream(spark, landing, schema, "*.parquet", files_per_trigger)
+    return maintain_table(summary_stream(source), lake, name, checkpoint, trigger={"processingTime": every})

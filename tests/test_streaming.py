@@ -158,3 +158,28 @@ def test_summary_stream_recovers_from_a_failed_batch(spark, lake, odd):
     streams.run(start(None))
     want = summarize(raw).select(*SUMMARY_COLUMNS)
     assert _approx_rows(lake.table("sales.sales_summary")) == _approx_rows(want)
+
+
+def test_summary_refreshes_on_a_timer_until_stopped(spark, lake, odd):
+    import time
+
+    raw = read_table(spark, odd, RAW_TRANSACTIONS)
+    landing = f"{lake.root}/landing"
+    first, second = _halves(raw, "loaded_at")
+    _land(first, landing, "loaded_at")
+    query = streams.keep_summary_current(
+        spark, landing, raw.schema, lake, "sales.live_summary", f"{lake.root}/checkpoints/live", every="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        assert _approx_rows(lake.table("sales.live_summary")) == _approx_rows(
+            summarize(first).select(*SUMMARY_COLUMNS)
+        )
+        _land(second, landing, "loaded_at")
+        deadline = time.time() + 120
+        want = _approx_rows(summarize(raw).select(*SUMMARY_COLUMNS))
+        while _approx_rows(lake.table("sales.live_summary")) != want:
+            assert time.time() < deadline, "the summary did not catch up with the new files"
+            query.processAllAvailable()
+    finally:
+        query.stop()
