@@ -299,3 +299,20 @@ def test_sale_day_accepts_only_real_days(spark):
     df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "date string")
     got = {r.date: r.day for r in df.select("date", sale_day("date").alias("day")).collect()}
     assert got == texts | {None: None}
+
+
+def test_empty_dashboard_document(spark):
+    empty = spark.createDataFrame([], RAW_SCHEMA)
+    board = jobs.dashboard_from_summary(summary.summarize(empty), date(2024, 3, 2))
+    charts_ = json.loads(charts.dashboard_document(board).first()["document"])["charts"]
+    assert [c["type"] for c in charts_] == ["metric", "metric", "bar", "table"]
+    assert [c["value"] for c in charts_[:2]] == [0.0, 0.0]
+    assert charts_[2]["data"] == [] and charts_[3]["data"] == []
+
+
+def test_dashboard_document_keeps_null_values_inside_data(spark, edge):
+    board = jobs.dashboard_from_summary(summary.summarize(edge), date(2024, 3, 2))
+    bar = json.loads(charts.dashboard_document(board).first()["document"])["charts"][2]
+    assert bar["data"][2] == {"region": None, "revenue": 10.0, "orders": 4}
+    assert bar["data"][-1] == {"region": "west", "revenue": None, "orders": None}
+    assert "unit" not in bar and "value" not in bar
