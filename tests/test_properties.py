@@ -98,14 +98,19 @@ def test_totals_agree_at_every_grain(spark, odd):
 def test_summary_survives_repartitioning(spark, odd):
     raw = read_table(spark, odd, RAW_TRANSACTIONS)
 
-    def rounded(df):
-        return sorted(
-            (tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr
-        )
-
-    base = rounded(summary.summarize(raw))
-    assert rounded(summary.summarize(raw.repartition(7, "id"))) == base
-    assert rounded(summary.summarize(raw.repartition(3).sortWithinPartitions("revenue"))) == base
+    def keyed(df):
+        return {(r.region, r.product_category): r for r in df.collect()}
+
+    base = keyed(summary.summarize(raw))
+    for shuffled in (raw.repartition(7, "id"), raw.repartition(3).sortWithinPartitions("revenue")):
+        other = keyed(summary.summarize(shuffled))
+        assert set(other) == set(base)
+        for key, row in base.items():
+            assert other[key].total_orders == row.total_orders
+            # Float sums depend on the order of addition; a ratio on a half cent may round either way.
+            for column, tolerance in (("total_revenue", 1e-6), ("avg_order_value", 0.0100001)):
+                a, b = other[key][column], row[column]
+                assert (a is None and b is None) or abs(a - b) <= tolerance
 
 
 def test_day_by_day_loads_equal_one_window(spark, lake, odd):

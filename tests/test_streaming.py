@@ -26,10 +26,20 @@ def _multiset(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def _approx_rows(df, digits=6):
-    return sorted(
-        (tuple(round(v, digits) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr
-    )
+def _same_summary(got, want):
+    """Summaries equal up to float noise; a ratio on a half cent may land on either neighbour."""
+    def keyed(df):
+        return {(r.region, r.product_category): r for r in df.collect()}
+
+    g, w = keyed(got), keyed(want)
+    assert set(g) == set(w)
+    for key, row in w.items():
+        other = g[key]
+        assert other.total_orders == row.total_orders
+        for column, tolerance in (("total_revenue", 1e-6), ("avg_order_value", 0.0100001)):
+            a, b = other[column], row[column]
+            assert (a is None and b is None) or abs(a - b) <= tolerance, (key, column, a, b)
+    return True
 
 
 def _run_in_two_parts(spark, lake, rows, order_by, start):
@@ -53,7 +63,7 @@ def test_summary_stream_restarts_without_loss_or_double_counting(spark, lake, od
 
     _run_in_two_parts(spark, lake, raw, "loaded_at", start)
     want = summarize(raw).select(*SUMMARY_COLUMNS)
-    assert _approx_rows(lake.table("sales.sales_summary")) == _approx_rows(want)
+    assert _same_summary(lake.table("sales.sales_summary"), want)
 
 
 def test_headline_stream_matches_batch(spark, lake, odd):
@@ -100,7 +110,13 @@ def test_daily_revenue_stream_revises_days(spark, lake, odd):
         return streams.maintain_table(streams.daily_revenue_stream(source), lake, "sales.daily", checkpoint)
 
     _run_in_two_parts(spark, lake, raw, "loaded_at", start)
-    assert _approx_rows(lake.table("sales.daily")) == _approx_rows(streams.daily_revenue_stream(raw))
+    got = {r.sale_date: r for r in lake.table("sales.daily").collect()}
+    want = {r.sale_date: r for r in streams.daily_revenue_stream(raw).collect()}
+    assert set(got) == set(want)
+    for day, row in want.items():
+        assert got[day].orders == row.orders
+        a, b = got[day].revenue, row.revenue
+        assert (a is None and b is None) or abs(a - b) <= 1e-6 * max(1.0, abs(b))
 
 
 def test_feed_stream_loads_each_message_once(spark, lake, odd):
@@ -129,7 +145,7 @@ def test_table_stored_as_a_folder_streams_from_that_folder(spark, lake, odd):
     _land(raw, f"{folder}/raw_transactions.parquet", "loaded_at", parts=4)
     got = q.stream_summary(spark, folder)
     want = summarize(raw).select(*SUMMARY_COLUMNS)
-    assert _approx_rows(got) == _approx_rows(want)
+    assert _same_summary(got, want)
 
 
 def test_summary_stream_recovers_from_a_failed_batch(spark, lake, odd):
@@ -157,7 +173,7 @@ def test_summary_stream_recovers_from_a_failed_batch(spark, lake, odd):
     assert not lake.exists("sales.sales_summary")
     streams.run(start(None))
     want = summarize(raw).select(*SUMMARY_COLUMNS)
-    assert _approx_rows(lake.table("sales.sales_summary")) == _approx_rows(want)
+    assert _same_summary(lake.table("sales.sales_summary"), want)
 
 
 def test_summary_refreshes_on_a_timer_until_stopped(spark, lake, odd):
@@ -172,14 +188,16 @@ def test_summary_refreshes_on_a_timer_until_stopped(spark, lake, odd):
     )
     try:
         query.processAllAvailable()
-        assert _approx_rows(lake.table("sales.live_summary")) == _approx_rows(
-            summarize(first).select(*SUMMARY_COLUMNS)
-        )
+        assert _same_summary(lake.table("sales.live_summary"), summarize(first).select(*SUMMARY_COLUMNS))
         _land(second, landing, "loaded_at")
         deadline = time.time() + 120
-        want = _approx_rows(summarize(raw).select(*SUMMARY_COLUMNS))
-        while _approx_rows(lake.table("sales.live_summary")) != want:
+        want = summarize(raw).select(*SUMMARY_COLUMNS)
+        rows = want.count()
+        while lake.table("sales.live_summary").agg({"total_orders": "sum"}).first()[0] != want.agg(
+            {"total_orders": "sum"}
+        ).first()[0] or lake.table("sales.live_summary").count() != rows:
             assert time.time() < deadline, "the summary did not catch up with the new files"
             query.processAllAvailable()
+        assert _same_summary(lake.table("sales.live_summary"), want)
     finally:
         query.stop()
