@@ -122,3 +122,36 @@ def test_day_by_day_loads_equal_one_window(spark, lake, odd):
     start, end = datetime(2024, 6, 1), datetime(2024, 6, 1) + timedelta(days=days)
     window = raw.where((raw.loaded_at >= start) & (raw.loaded_at < end))
     assert loaded == sorted(repr(tuple(r)) for r in window.collect())
+
+
+def _python_day(text):
+    import re
+
+    t = None if text is None else text.strip()
+    if t is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t, flags=re.ASCII):
+        return None
+    try:
+        return date(int(t[:4]), int(t[5:7]), int(t[8:]))
+    except ValueError:
+        return None
+
+
+padding = st.text(alphabet=" \t\n\u00a0\u2003\u3000\u001f", max_size=3)
+day_texts = st.one_of(
+    st.tuples(padding, st.dates(min_value=date(1, 1, 1), max_value=date(9999, 12, 31)), padding).map(
+        lambda t: t[0] + t[1].isoformat() + t[2]
+    ),
+    st.text(alphabet="0123456789-/ \u00a0", max_size=12),
+    st.from_regex(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", fullmatch=True),
+    st.none(),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(day_texts, min_size=1, max_size=60))
+def test_sale_day_matches_python(spark, texts):
+    from ledgerlake.functions.dates import sale_day
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, date string")
+    got = {r.i: r.day for r in df.select("i", sale_day("date").alias("day")).collect()}
+    assert [got[i] for i in range(len(texts))] == [_python_day(t) for t in texts]
