@@ -7,6 +7,8 @@ import math
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerlake.sources import feed
 from ledgerlake.sources.tables import TRANSACTION_FEED, read_table
@@ -156,3 +158,44 @@ def test_deduplicated_summary_counts_each_payload_once(spark, folder, request):
             assert math.isclose(row.total_revenue, sum(revenue), rel_tol=1e-9, abs_tol=1e-6)
         else:
             assert row.total_revenue is None
+
+
+_values = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(2**70), max_value=2**70),
+    st.floats(min_value=-1e12, max_value=1e12, allow_nan=False),
+    st.text(max_size=6),
+    st.sampled_from(["12", " 7 ", "+3", "1.5", "-0.25", "1e3", "abc", ""]),
+    st.lists(st.integers(), max_size=2),
+)
+_messages = st.tuples(
+    st.dictionaries(
+        st.sampled_from(["id", "date", "region", "category", "orders", "revenue", "channel", "meta"]), _values
+    ),
+    st.booleans(),
+    st.sampled_from(["", " ", "\n", "\u00a0"]),
+    st.booleans(),
+)
+
+
+def _render(message):
+    doc, ascii_only, pad, truncate = message
+    text = pad + json.dumps(doc, ensure_ascii=ascii_only) + pad
+    return text[: max(1, len(text) // 2)] if truncate else text
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(_messages, min_size=1, max_size=40))
+def test_generated_payloads_follow_the_rules(spark, messages):
+    # Made-up messages: random key order, types, nulls, padding and truncation.
+    payloads = [_render(m) for m in messages]
+    rows = [(i, None, "generated", p) for i, p in enumerate(payloads)]
+    df = spark.createDataFrame(rows, "feed_offset bigint, received_at timestamp_ntz, source string, payload string")
+    got = {
+        r.feed_offset: (r.outcome, r.id, r.date, r.region, r.category, r.orders, r.revenue, r.channel)
+        for r in feed.parse_feed(df).collect()
+    }
+    for i, payload in enumerate(payloads):
+        want = python_parse(payload)
+        assert all(_same(a, b) for a, b in zip(got[i], want)), (payload, got[i], want)
