@@ -60,3 +60,19 @@ def test_canonical_keys_run_python_only_on_aggregated_rows(spark, odd):
     plan = _plan(q.canonical_summary(spark, odd))
     python_at = plan.index("ArrowEvalPython")
     assert python_at < plan.index("partial_sum", python_at) < plan.index("FileScan", python_at)
+
+
+def test_day_partitioned_writes_rebalance_on_the_day(spark, odd):
+    from ledgerlake.operators.versions import with_sale_day
+    from ledgerlake.sources.lakehouse import clustered_by
+    from ledgerlake.sources.tables import RAW_TRANSACTIONS, read_table
+
+    rows = with_sale_day(read_table(spark, odd, RAW_TRANSACTIONS))
+    plan = _formatted(clustered_by(rows, ["day"]))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+
+
+def test_reload_joins_broadcast_the_per_day_side(spark, sf01):
+    plan = _plan(q.summary_after_reloads(spark, sf01))
+    assert plan.count("BroadcastHashJoin") == 2
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
