@@ -117,10 +117,17 @@ def parse_feed(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The accepted messages of parsed rows.
+
+    Best applied to stored rows partitioned by ``outcome``, where the filter
+    prunes partitions.  On a fresh parse Spark pushes the filter below the
+    parsing projection and evaluates part of the parse twice.
+    """
     return parsed.where(F.col("outcome") == F.lit(ACCEPTED)).select(*PARSED_COLUMNS)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The rejected messages with their reason; see ``accepted`` on where to apply it."""
     return parsed.where(F.col("outcome") != F.lit(ACCEPTED)).select(
         "feed_offset", "received_at", "source", F.col("outcome").alias("reason")
     )
