@@ -76,3 +76,16 @@ def test_reload_joins_broadcast_the_per_day_side(spark, sf01):
     plan = _plan(q.summary_after_reloads(spark, sf01))
     assert plan.count("BroadcastHashJoin") == 2
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_reading_one_day_prunes_the_other_partitions(spark, lake, odd):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.plans import loads
+    from ledgerlake.sources.tables import RAW_TRANSACTIONS, read_table
+
+    loads.load_by_day(lake, read_table(spark, odd, RAW_TRANSACTIONS), "sales.by_day")
+    one_day = lake.table("sales.by_day").where(F.col("day") == F.lit("2024-03-01").cast("date"))
+    plan = _formatted(one_day)
+    filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert filters and any("day" in line and "2024-03-01" in line for line in filters), filters
