@@ -34,8 +34,8 @@ def sainte_lague(weights: np.ndarray, seats: int) -> np.ndarray:
     for _ in range(100):
         middle = (low + high) / 2
         low, high = (middle, high) if rounded(middle).sum() <= seats else (low, middle)
-    given = rounded(low)
-    for _ in range(seats - int(given.sum())):  # equal quotients at the divisor
+    given = rounded(low * (1 - 1e-12))
+    for _ in range(seats - int(given.sum())):  # equal quotients at the divisor, and what rounding left out
         given[np.argmax(weights / (2 * given + 1))] += 1
     return given
 
@@ -125,10 +125,12 @@ def mixed_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
     joined by single spaces.  Ids must not repeat.
     """
     taken = mix.where("taken > 0").select(
-        F.col("doc_id").alias("of_id"), F.expr("explode(sequence(1, ceil(taken / size)))").alias("time"), "size", "taken"
+        "doc_id", F.expr("explode(sequence(1, ceil(taken / size)))").alias("time"), "size", "taken"
     )
+    # The documents' own columns stay inside one, whatever their names are.
+    rows = documents.select(F.col("doc_id"), F.struct(*documents.columns).alias("given")).join(taken, "doc_id")
     left = F.expr("least(size, taken - (time - 1) * size)")
-    words = F.expr(rf"filter(split(text, '[\\x20\\x09-\\x0D]+'), w -> w <> '')")
-    text = F.when(left == F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(words, F.lit(1), left.cast("int")), " "))
-    joined = documents.join(taken, F.col("doc_id") == F.col("of_id"))
-    return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in documents.columns))
+    words = F.filter(F.split("given.text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    start = F.array_join(F.slice(words, F.lit(1), left.cast("int")), " ")
+    text = F.when(left == F.col("size"), F.col("given.text")).otherwise(start)
+    return rows.select(*((text if c == "text" else F.col("given")[c]).alias(c) for c in documents.columns))
