@@ -514,7 +514,7 @@ def _stream_source(
     path = table_path(data_dir, table)
     schema = spark.read.parquet(path).schema
     if streams.is_folder(spark, path):
-        return streams.file_stream(spark, path, schema, "*.parquet", files_per_trigger)
+        return streams.file_stream(spark, path, schema, files_per_trigger=files_per_trigger)
     return streams.file_stream(spark, data_dir, schema, f"{table}.parquet", files_per_trigger)
 
 
@@ -584,7 +584,8 @@ def stream_day_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
             cluster=True,
         )
     )
-    streams.register_view(lake, "sales.raw_by_day", path)
+    raw = read_table(spark, data_dir, RAW_TRANSACTIONS)
+    streams.register_view(lake, "sales.raw_by_day", path, streams.day_partitioned_rows(raw).schema)
     return lake.table("sales.raw_by_day").select(*RAW_COLUMNS, "day")
 
 
@@ -600,7 +601,8 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             partition_by=("outcome",),
         )
     )
-    streams.register_feed_tables(lake, path, "sales.feed_transactions", "sales.feed_quarantine")
+    parsed = streams.parsed_feed_stream(read_table(spark, data_dir, TRANSACTION_FEED))
+    streams.register_feed_tables(lake, path, "sales.feed_transactions", "sales.feed_quarantine", parsed.schema)
     return lake.table("sales.feed_transactions")
 
 

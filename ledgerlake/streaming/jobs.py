@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,19 +31,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.dates import sale_day
 from ledgerlake.operators.summary import SUMMARY_COLUMNS, summarize
-from ledgerlake.sources.feed import ACCEPTED, PARSED_COLUMNS, parse_feed
+from ledgerlake.sources.feed import ACCEPTED, PARSED_COLUMNS, parse_feed, rejected
+from ledgerlake.sources.feed import accepted as accepted_rows
 from ledgerlake.sources.lakehouse import Lakehouse, clustered_by
 
+_NO_FILE_IS_TOO_OLD = "36500d"
+
 
 def file_stream(
     spark: SparkSession,
     folder: str,
     schema: T.StructType,
-    file_glob: str = "*.parquet",
+    file_glob: str | None = None,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` that match ``file_glob``, oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Stream the Parquet files of ``folder``, oldest first: all of them, or those that match ``file_glob``.
+
+    A file counts whenever it lands, however old its modification time is.
+    For that the checkpoint remembers every file ever read, about 100 bytes
+    for each; start a new checkpoint once old files have left the folder.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", _NO_FILE_IS_TOO_OLD)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
@@ -134,9 +145,8 @@ def append_to_files(
     ``cluster`` is for many partition values, such as sale days.
     """
     if partition_by and cluster:
-        # Streaming runs without adaptive execution, so this is a hash
-        # shuffle on the partition columns: each micro-batch writes one file
-        # per partition value instead of one per task and value.
+        # Each micro-batch writes few files per partition value instead of
+        # one per task and value.
         stream = clustered_by(stream, partition_by)
     writer = _writer(stream, checkpoint, trigger).outputMode("append").format("parquet")
     if partition_by:
@@ -154,16 +164,35 @@ def parsed_feed_stream(feed: DataFrame) -> DataFrame:
     return parse_feed(feed)
 
 
-def register_view(lake: Lakehouse, name: str, path: str, where: str | None = None) -> None:
-    """Name the rows committed at ``path`` (optionally filtered) in the lakehouse."""
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a stream has committed any file at ``path``; one over empty input commits none."""
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND" or "infer schema" in str(error):
+            return False
+        raise
+
+
+def register_view(lake: Lakehouse, name: str, path: str, schema: T.StructType) -> None:
+    """Name the rows committed at ``path`` in the lakehouse; without any, an empty table of ``schema``."""
+    if not has_rows(lake.spark, path):
+        lake.replace(lake.spark.createDataFrame([], schema), name)
+        return
     namespace, _ = lake.split(name)
     lake.create_namespace(namespace)
-    condition = f" WHERE {where}" if where else ""
-    lake.spark.sql(f"CREATE OR REPLACE VIEW {lake.qualified(name)} AS SELECT * FROM parquet.`{path}`{condition}")
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {lake.qualified(name)} AS SELECT * FROM parquet.`{path}`")
 
 
-def register_feed_tables(lake: Lakehouse, path: str, accepted: str, quarantine: str) -> None:
+def register_feed_tables(
+    lake: Lakehouse, path: str, accepted: str, quarantine: str, parsed_schema: T.StructType
+) -> None:
     """Accepted rows and quarantined messages as two tables over one outcome-partitioned sink."""
+    if not has_rows(lake.spark, path):
+        parsed = lake.spark.createDataFrame([], parsed_schema)
+        lake.replace(accepted_rows(parsed), accepted)
+        lake.replace(rejected(parsed), quarantine)
+        return
     namespace, _ = lake.split(accepted)
     lake.create_namespace(namespace)
     lake.spark.sql(
@@ -194,5 +223,5 @@ def keep_summary_current(
     totals.  The caller stops the returned query; a restart with the same
     checkpoint resumes where it stopped.
     """
-    source = file_stream(spark, landing, schema, "*.parquet", files_per_trigger)
+    source = file_stream(spark, landing, schema, files_per_trigger=files_per_trigger)
     return maintain_table(summary_stream(source), lake, name, checkpoint, trigger={"processingTime": every})

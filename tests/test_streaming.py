@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 from pyspark.sql import functions as F
 
+from ledgerlake import queries
 from ledgerlake.operators.summary import SUMMARY_COLUMNS, summarize
 from ledgerlake.sources import feed
 from ledgerlake.sources.tables import RAW_TRANSACTIONS, TRANSACTION_FEED, read_table
@@ -129,7 +133,8 @@ def test_feed_stream_loads_each_message_once(spark, lake, odd):
         return streams.append_to_files(streams.parsed_feed_stream(source), path, checkpoint, partition_by=("outcome",))
 
     _run_in_two_parts(spark, lake, messages, "feed_offset", start)
-    streams.register_feed_tables(lake, path, "sales.feed_transactions", "sales.feed_quarantine")
+    parsed = streams.parsed_feed_stream(messages).schema
+    streams.register_feed_tables(lake, path, "sales.feed_transactions", "sales.feed_quarantine", parsed)
     loaded = lake.table("sales.feed_transactions")
     quarantined = lake.table("sales.feed_quarantine")
     assert _multiset(loaded) == _multiset(feed.accepted(feed.parse_feed(messages)))
@@ -201,3 +206,32 @@ def test_summary_refreshes_on_a_timer_until_stopped(spark, lake, odd):
         assert _same_summary(lake.table("sales.live_summary"), want)
     finally:
         query.stop()
+
+
+def test_a_file_that_lands_late_with_an_old_time_counts_once(spark, lake, odd, tmp_path):
+    raw = read_table(spark, odd, RAW_TRANSACTIONS)
+    checkpoint = f"{lake.root}/checkpoints/late"
+    landing = tmp_path / "landing"
+    first, second = _halves(raw, "loaded_at")
+
+    def run():
+        source = streams.file_stream(spark, str(landing), raw.schema)
+        streams.run(streams.maintain_table(streams.summary_stream(source), lake, "sales.late", checkpoint))
+
+    _land(first, str(landing), "loaded_at", parts=1)
+    run()
+    second.coalesce(1).write.parquet(str(tmp_path / "late"))
+    (late,) = (tmp_path / "late").glob("*.parquet")
+    month_ago = time.time() - 30 * 86400
+    os.utime(late, (month_ago, month_ago))
+    late.rename(landing / "late-rows")  # a name without suffix counts in batch reads too
+    run()
+    run()
+    assert _same_summary(lake.table("sales.late"), summarize(raw).select(*SUMMARY_COLUMNS))
+
+
+def test_streams_over_empty_input_give_empty_tables(spark, tmp_path, odd):
+    for table in (RAW_TRANSACTIONS, TRANSACTION_FEED):
+        read_table(spark, odd, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert queries.stream_day_partition_load(spark, str(tmp_path)).count() == 0
+    assert queries.feed_stream_ingest(spark, str(tmp_path)).count() == 0
