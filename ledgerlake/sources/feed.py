@@ -9,7 +9,7 @@ each field's JSON type can be checked before it is used:
 * ``orders``: a JSON integer or a string holding one;
 * ``revenue``: any JSON number or a string holding one.
 
-Anything else gives NULL.  Messages that fail are kept with a reason
+Anything else gives NULL.  An object that repeats a key is malformed.  Messages that fail are kept with a reason
 (``malformed`` or ``missing_id``) so they can be quarantined, never dropped.
 """
 
@@ -41,6 +41,8 @@ PARSED_COLUMNS = [
 ]
 
 _INTEGER_TEXT = r"^\s*[-+]?[0-9]+\s*$"
+_NUMBER_TEXT = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
+_AFTER = 8150472963
 
 
 def _json_type(value: Column) -> Column:
@@ -70,7 +72,7 @@ def _number_field(doc: Column, name: str) -> Column:
     is_number = (kind == F.lit("BIGINT")) | (kind == F.lit("DOUBLE")) | kind.startswith("DECIMAL")
     return (
         F.when(is_number, F.try_variant_get(value, "$", "double"))
-        .when(kind == F.lit("STRING"), F.trim(as_text).try_cast("double"))
+        .when((kind == F.lit("STRING")) & as_text.rlike(_NUMBER_TEXT), F.trim(as_text).try_cast("double"))
     )
 
 
@@ -100,9 +102,15 @@ def parse_feed(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     One row out per message in, so accepted plus rejected always equals input.
     """
     trimmed = strip_white("payload")
-    parsed = feed.withColumn("__doc", F.try_parse_json(trimmed)).withColumn("__trimmed", trimmed)
+    # The parser ignores what follows the first value.  As the first of two
+    # array elements, a payload with anything after its object does not parse
+    # or moves the second element.
+    pair = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(f",{_AFTER}]")))
+    alone = (F.try_variant_get("__pair", "$[1]", "bigint") == _AFTER) & F.variant_get("__pair", "$[2]", "variant").isNull()
+    doc = F.when(alone, F.variant_get("__pair", "$[0]", "variant"))
+    parsed = feed.withColumn("__pair", pair).withColumn("__doc", doc)
     doc = F.col("__doc")
-    is_object = doc.isNotNull() & _json_type(doc).startswith("OBJECT") & F.col("__trimmed").endswith("}")
+    is_object = doc.isNotNull() & _json_type(doc).startswith("OBJECT")
     fields = [
         F.when(is_object, _READERS[type(f.dataType)](doc, f.name)).cast(f.dataType).alias(f.name)
         for f in MESSAGE_SCHEMA.fields

@@ -199,3 +199,22 @@ def test_generated_payloads_follow_the_rules(spark, messages):
     for i, payload in enumerate(payloads):
         want = python_parse(payload)
         assert all(_same(a, b) for a, b in zip(got[i], want)), (payload, got[i], want)
+
+
+@pytest.mark.parametrize(
+    "payload",
+    ['{"id":1}{"id":2}', '{"id":1} junk}', '{"id":1}]', '{"id":1}]}', '{"id":1},{"id":2}', '{"id":1}}', '{"id":1,"id":2}', "[1]"],
+)
+def test_anything_but_one_object_is_malformed(spark, payload):
+    assert _outcome(spark, payload).outcome == feed.MALFORMED
+
+
+@pytest.mark.parametrize("text", ["NaN", "Infinity", "1.5d", "12f", "0x1", ""])
+def test_revenue_texts_that_are_no_numbers_are_null(spark, text):
+    row = _outcome(spark, json.dumps({"id": 1, "revenue": text}))
+    assert row.outcome == feed.ACCEPTED and row.revenue is None
+
+
+def _outcome(spark, payload):
+    messages = spark.createDataFrame([(1, None, "made-up", payload)], "feed_offset long, received_at timestamp_ntz, source string, payload string")
+    return feed.parse_feed(messages).first()
