@@ -30,18 +30,23 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_NAME = re.compile(r"[^a-z0-9_]+")
+_NAME = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
 
 
 def _clean(part: str) -> str:
-    cleaned = _NAME.sub("_", part.strip().lower()).strip("_")
-    if not cleaned:
-        raise ValueError(f"unusable name part: {part!r}")
-    return cleaned
+    """A part of a table's name as it is; names that would need changes could meet others, so they are refused."""
+    if not _NAME.fullmatch(part):
+        raise ValueError(f"names are lower-case letters, digits and single underscores between them, not {part!r}")
+    return part
+
+
+def _folder(text: str) -> str:
+    """A folder name for any text, another one for each: other characters become their code between underscores."""
+    return re.sub(r"[^a-z0-9-]", lambda m: f"_{ord(m[0]):x}_", text) or "_"
 
 
 def _version_tag() -> str:
-    return f"v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    return f"v{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
 
 
 def _ddl_type(data_type: T.DataType) -> str:
@@ -72,7 +77,7 @@ class Lakehouse:
         parts = [_clean(self.environment), _clean(namespace)]
         if self.tag:
             parts.append(self.tag)
-        return "_".join(parts)
+        return "__".join(parts)
 
     @staticmethod
     def split(name: str) -> tuple[str, str]:
@@ -298,19 +303,21 @@ class Lakehouse:
 
     # ------------------------------------------------------------- documents
     def document_path(self, repo_id: str, viz_id: str) -> str:
-        return f"{self.root}/documents/{_clean(repo_id)}/{_clean(self.environment)}/{_clean(viz_id)}"
+        return f"{self.root}/documents/{_folder(repo_id)}/{_folder(self.environment)}/{_folder(viz_id)}"
 
     def store_document(self, document: DataFrame, repo_id: str, viz_id: str) -> str:
         """Store a one-row ``document`` column as text under repository, environment and id.
 
-        A rerun overwrites the stored document.
+        A rerun adds a version; readers get the newest complete one, so a rerun
+        that fails leaves the last document in place.
         """
         path = self.document_path(repo_id, viz_id)
-        document.select("document").coalesce(1).write.mode("overwrite").text(path)
+        document.select("document").coalesce(1).write.text(f"{path}/version={_version_tag()}")
         return path
 
     def read_document(self, repo_id: str, viz_id: str) -> DataFrame:
-        return self.spark.read.text(self.document_path(repo_id, viz_id)).withColumnRenamed("value", "document")
+        versions = self.spark.read.text(self.document_path(repo_id, viz_id))
+        return versions.agg(F.max_by("value", "version").alias("document"))
 
 
 def clustered_by(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:

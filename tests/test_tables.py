@@ -143,3 +143,23 @@ def test_reload_requests_on_real_rows_are_idempotent(spark, lake, odd):
     first = _sorted(once)
     loads.apply_reloads(lake, "sales.by_day", requests, restated)
     assert _sorted(lake.table("sales.by_day").select(*loads.DAY_TABLE_COLUMNS)) == first
+
+
+def test_names_that_join_alike_stay_apart(spark, lake):
+    one = Lakehouse(spark, lake.root, environment="prod", tag=lake.tag)
+    other = Lakehouse(spark, lake.root, environment="prod_eu", tag=lake.tag)
+    one.replace(spark.range(1), "eu_sales.rows")
+    other.replace(spark.range(2), "sales.rows")
+    assert (one.table("eu_sales.rows").count(), other.table("sales.rows").count()) == (1, 2)
+    with pytest.raises(ValueError):
+        one.replace(spark.range(1), "sales.my rows")
+    for repo in ("sales-reporting", "Sales reporting"):
+        one.store_document(spark.createDataFrame([(repo,)], "document string"), repo, "main")
+    assert one.read_document("sales-reporting", "main").first().document == "sales-reporting"
+
+
+def test_a_failed_rerun_keeps_the_stored_document(spark, lake):
+    lake.store_document(spark.createDataFrame([("good",)], "document string"), "repo", "main")
+    with pytest.raises(Exception, match="made to fail"):
+        lake.store_document(spark.range(1).selectExpr("CAST(raise_error('made to fail') AS string) AS document"), "repo", "main")
+    assert [r.document for r in lake.read_document("repo", "main").collect()] == ["good"]
