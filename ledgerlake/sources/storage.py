@@ -8,6 +8,7 @@ test) is one created locally and registered with the session.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -17,11 +18,14 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, registering a local one if none is set."""
+    """The session's shared checkpoint folder; without one, a local session gets a new one and a cluster an error."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share (master {master})")
         root = tempfile.mkdtemp(prefix="ledgerlake-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
