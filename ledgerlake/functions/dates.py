@@ -57,13 +57,10 @@ def window_for(as_of: datetime | date) -> tuple[datetime, datetime]:
 def iso_timestamp_text(ts: Column | str) -> Column:
     """ISO 8601 text: seconds always, a six-digit fraction only when non-zero."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    fraction = F.date_format(ts, "SSSSSS")
-    return F.when(ts.isNull(), F.lit(None)).otherwise(
-        F.concat(
-            F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"),
-            F.when(fraction != F.lit("000000"), F.concat(F.lit("."), fraction)).otherwise(F.lit("")),
-        )
-    )
+    # The value's own text, unlike a date format, does not pass through the session's time zone.
+    text = F.translate(ts.cast("string"), " ", "T")
+    whole, fraction = F.substring_index(text, ".", 1), F.substring_index(text, ".", -1)
+    return F.when(text == whole, text).otherwise(F.concat(whole, F.lit("."), F.rpad(fraction, 6, "0")))
 
 
 def day_text(day: Column | str) -> Column:

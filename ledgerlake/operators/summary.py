@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.numbers import divide_round, null_to_zero
@@ -94,17 +94,21 @@ def distinct_count(df: DataFrame, column: str = "region", alias: str = "unique_r
 
 
 def approx_distinct_count(
-    df: DataFrame, column: str = "region", alias: str = "unique_regions", rsd: float = 0.01
+    df: DataFrame, column: str = "region", alias: str = "unique_regions", log_size: int = 14
 ) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct non-NULL values; a fixed-size sketch per task."""
-    return df.agg(F.approx_count_distinct(F.col(column), rsd).alias(alias))
+    """HyperLogLog estimate of the distinct non-NULL values; a fixed-size sketch per task."""
+    return df.agg(_estimate(column, log_size).alias(alias))
 
 
 def approx_distinct_per_group(
-    df: DataFrame, group: str, column: str, alias: str, rsd: float = 0.01
+    df: DataFrame, group: str, column: str, alias: str, log_size: int = 14
 ) -> DataFrame:
-    """HyperLogLog++ estimate per group; sketches merge map-side, so hot groups stay cheap."""
-    return df.groupBy(group).agg(F.approx_count_distinct(F.col(column), rsd).alias(alias))
+    """HyperLogLog estimate per group; sketches merge map-side, so hot groups stay cheap."""
+    return df.groupBy(group).agg(_estimate(column, log_size).alias(alias))
+
+
+def _estimate(column: str, log_size: int) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, log_size)), F.lit(0).cast("bigint"))
 
 
 # The region-category summary as SQL text over a relation named ``raw_data``.

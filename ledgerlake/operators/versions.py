@@ -52,12 +52,12 @@ def rows_after_reloads(raw: DataFrame, requests: DataFrame, restated: DataFrame)
 
     Raw rows keep their parsed sale ``day``; rows whose day is NULL or never
     requested pass through.  Replacement rows are stored under the request's
-    day whatever their own date text says.  The request side is one row per
-    day, so Spark broadcasts it when its measured size allows and shuffles
-    otherwise.
+    day whatever their own date text says.  The requested days go to every task,
+    so raw rows are not shuffled; there is one for each calendar day at most,
+    a few thousand in ten years.
     """
     current = current_requests(requests).select("day", "request_id")
-    kept = with_sale_day(raw).join(current.select("day"), "day", "left_anti")
+    kept = with_sale_day(raw).join(F.broadcast(current.select("day")), "day", "left_anti")
     replacement = restated.join(current, "request_id", "inner").select(
         "id", "date", "region", "category", "orders", "revenue", "day"
     )
