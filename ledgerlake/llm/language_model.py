@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.storing import stored
 from ledgerlake.llm.words import WordHashes, mixed, split_words
 
-CHUNK_CHARACTERS = 1 << 24
+CHUNK_CHARACTERS = 1 << 23
 #: Contexts seen 0, 1, 2-3, 4-7, ... times have weights of their own.
 BUCKETS = 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
