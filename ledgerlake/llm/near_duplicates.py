@@ -63,7 +63,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     firsts = rows.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     links = stored(_confirmed(firsts, sets, percent), "links")
-    rest = _across_groups(rows, sets, connected_components(links), percent)
+    known = sets.join(texts.select("id", "bands"), "id")
+    rest = _across_groups(rows, known, connected_components(links), percent)
     groups = connected_components(links.union(_confirmed(rest, sets, percent)))
 
     members = texts.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component_id"))
@@ -184,7 +185,8 @@ def _may_be_similar(percent: int) -> str:
 def _across_groups(rows: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs of texts that share a bucket but no group yet and were not compared.
 
-    In each bucket, the texts outside its leader's group meet the others.
+    In each bucket, the texts outside its leader's group meet the others; a
+    pair counts in the first bucket that it shares.
     """
     labels = groups.select("id", "component")
     leaders = labels.select(F.col("id").alias("leader"), F.col("component").alias("main"))
@@ -193,9 +195,10 @@ def _across_groups(rows: DataFrame, sets: DataFrame, groups: DataFrame, percent:
         "key", "id", F.coalesce("component", "id").alias("label"), F.coalesce("main", "leader").alias("main")
     )
     several = rows.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    sizes = sets.select("id", "sketch", (F.octet_length("members") / 8).alias("n"))
+    sizes = sets.select("id", "sketch", "bands", (F.octet_length("members") / 8).alias("n"))
     rows = stored(rows.join(several.select("key"), "key").join(sizes, "id"), "mixed")
     near = f"100 * least(o.n, r.n) >= {percent} * greatest(o.n, r.n) AND {_may_be_similar(percent)}"
+    near += " AND array_intersect(o.bands, r.bands)[0] = o.key"
     pairs = (
         rows.where("label <> main")
         .alias("o")
