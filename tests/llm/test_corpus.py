@@ -87,6 +87,21 @@ def test_superminhash_estimates_similarity():
     assert abs((a == b).mean() - 1 / 3) < 0.12
 
 
+def test_lines_with_one_changed_word(spark):
+    """Lines with a word replaced, added or taken away go, but for a few short ones; lines that share few words stay."""
+    rows = []
+    for i in range(150):
+        line = _words(8 + i % 50, 100 + i)
+        at = i % len(line)
+        variants = [line[:at] + ["w1x"] + line[at + 1 :], line[:at] + ["w77"] + line[at:], line[:at] + line[at + 1 :]]
+        rows.append((i, " ".join(line)))
+        rows += [(1000 * v + i, " ".join(words).upper()) for v, words in enumerate(variants, 1)]
+    got = line_duplicates.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 600 and not any(r.n_removed for r in got if r.doc_id < 1000)
+    assert all(r.n_removed for r in got if r.doc_id >= 1000 and r.doc_id % 1000 % 50 >= 20)
+    assert sum(r.n_removed for r in got) >= 0.97 * 450
+
+
 def test_lines(spark):
     long = " ".join(_words(400, 9))
     rows = [(2, f"{long}\nOnly here\n---\n{long}!"), (1, "Hello,  World\n---"), (3, f"hello world\n{long[:-1]}x"), (4, None), (5, "")]
