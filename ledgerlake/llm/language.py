@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 ORDERS = (1, 2, 3, 4)
 _BITS = 17
 _BINS = len(ORDERS) << _BITS
+_SLICE = 1 << 14
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 UNDETERMINED = "und"
 
@@ -58,16 +59,27 @@ class LanguageModel:
         if not names:
             return cls([], np.zeros((_BINS, 0), np.float32))
         presence = Presence()
-        vectors = np.zeros((len(texts), _BINS), np.float32)
-        for i, text in enumerate(texts):
-            found = presence.of(text)
-            vectors[i, found] = 1 / np.sqrt(max(1, len(found)))
-        marks = vectors[np.unique(np.linspace(0, len(texts) - 1, landmarks).astype(int))]
-        between, among = (vectors @ marks.T).astype(float), (marks @ marks.T).astype(float)
+        held = [presence.of(text) for text in texts]
+        chosen = np.unique(np.linspace(0, len(texts) - 1, landmarks).astype(int))
+
+        def vectors(of: Iterable[int], start: int) -> np.ndarray:
+            """The texts' unit vectors of presence in the bins from ``start`` on, ``_SLICE`` of them."""
+            rows = np.zeros((len(of), _SLICE), np.float32)
+            for row, i in zip(rows, of):
+                first, last = np.searchsorted(held[i], (start, start + _SLICE))
+                row[held[i][first:last] - start] = 1 / np.sqrt(len(held[i]))
+            return rows
+
+        # Slices of the bins, summed up, keep the vectors of all texts out of memory.
+        between = np.zeros((len(texts), len(chosen)))
+        for start in range(0, _BINS, _SLICE):
+            part = vectors(range(len(texts)), start)
+            between += part @ part[chosen].T
         wanted = np.array([[language == name for name in names] for language in languages], float)
         # The ridge penalises the functions' norm in the kernel's own space.
-        left = between.T @ between + ridge * among + 1e-6 * np.eye(len(marks))
-        return cls(names, (marks.T @ np.linalg.solve(left, between.T @ wanted)).astype(np.float32))
+        left = between.T @ between + ridge * between[chosen] + 1e-6 * np.eye(len(chosen))
+        factors = np.linalg.solve(left, between.T @ wanted).astype(np.float32)
+        return cls(names, np.concatenate([vectors(chosen, start).T @ factors for start in range(0, _BINS, _SLICE)]))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         presence = Presence()
