@@ -67,7 +67,7 @@ class LanguageModel:
             rows = np.zeros((len(of), _SLICE), np.float32)
             for row, i in zip(rows, of):
                 first, last = np.searchsorted(held[i], (start, start + _SLICE))
-                row[held[i][first:last] - start] = 1 / np.sqrt(len(held[i]))
+                row[held[i][first:last] - start] = 1 / np.sqrt(max(1, len(held[i])))
             return rows
 
         # Slices of the bins, summed up, keep the vectors of all texts out of memory.
