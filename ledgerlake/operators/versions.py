@@ -110,3 +110,18 @@ def reload_impact(raw: DataFrame, requests: DataFrame, restated: DataFrame) -> D
         F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after"),
         "revenue_after",
     )
+
+
+def table_diff(production: DataFrame, development: DataFrame) -> DataFrame:
+    """Rows that occur a different number of times in two tables of the same columns, with both numbers.
+
+    Both tables are counted in one aggregate over whole rows, which finds NULLs
+    equal and combines repeated rows before the shuffle.
+    """
+    columns = production.columns
+    both = production.withColumn("__developed", F.lit(0)).unionByName(development.withColumn("__developed", F.lit(1)))
+    counts = both.groupBy(*columns).agg(
+        F.sum(1 - F.col("__developed")).cast("bigint").alias("production_rows"),
+        F.sum("__developed").cast("bigint").alias("development_rows"),
+    )
+    return counts.where("production_rows <> development_rows")

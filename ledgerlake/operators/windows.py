@@ -70,3 +70,21 @@ def region_totals_by_run(raw: DataFrame, arrival: str = "loaded_at") -> DataFram
         F.sum("revenue").over(so_far).alias("revenue"),
         F.sum("orders").over(so_far).alias("orders"),
     )
+
+
+def revenue_trend(raw: DataFrame) -> DataFrame:
+    """Each region's revenue per sale day, over the seven days ending then, and on the same weekday a week before.
+
+    Rows without a readable sale day are left out.  The windows run over one
+    row per region and day, never over transactions.
+    """
+    rows = raw.select("region", "revenue", sale_day("date").alias("sale_date")).where("sale_date IS NOT NULL")
+    daily = rows.groupBy("region", "sale_date").agg(F.sum(F.col("revenue").cast("double")).alias("revenue"))
+    days = Window.partitionBy("region").orderBy(F.unix_date("sale_date"))
+    return daily.select(
+        "region",
+        "sale_date",
+        "revenue",
+        F.sum("revenue").over(days.rangeBetween(-6, 0)).alias("revenue_7d"),
+        F.sum("revenue").over(days.rangeBetween(-7, -7)).alias("revenue_week_earlier"),
+    )

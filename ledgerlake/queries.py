@@ -131,6 +131,30 @@ def summary_after_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.summarize(rows).select(*summary.SUMMARY_COLUMNS)
 
 
+def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each region's daily revenue moves, stored as a table for analysts."""
+    lake = _lake(spark, "revenue_trend")
+    lake.create_namespace("analytics")
+    lake.replace(windows.revenue_trend(_raw(spark, data_dir)), "analytics.revenue_trend")
+    return lake.table("analytics.revenue_trend")
+
+
+def environment_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What applying the day reloads in development changes against the table in production."""
+    raw = _raw(spark, data_dir)
+    reloaded = versions.rows_after_reloads(
+        raw, read_table(spark, data_dir, RELOAD_REQUESTS), read_table(spark, data_dir, RESTATED_ROWS)
+    )
+    tables = {"production": raw.withColumn("day", sale_day("date")), "development": reloaded}
+    stored = []
+    for environment, rows in tables.items():
+        lake = _lake(spark, "environment_diff", environment)
+        lake.create_namespace(jobs.SALES)
+        lake.replace(rows.select("id", "day", "region", "category", "orders", "revenue"), RAW_NAME)
+        stored.append(lake.table(RAW_NAME))
+    return versions.table_diff(*stored)
+
+
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary by region, category and sales channel over raw rows plus channel batches."""
     raw = _raw(spark, data_dir).select("region", "category", "orders", "revenue", F.lit(None).cast("string").alias("channel"))
@@ -804,6 +828,22 @@ SUMMARY_AFTER_RELOADS_SQL = _summary_sql(f"({_ROWS_AFTER_RELOADS_SQL})")
 
 TABLE_AFTER_RELOADS_SQL = f"SELECT id, day, region, category, orders, revenue FROM ({_ROWS_AFTER_RELOADS_SQL})"
 
+ENVIRONMENT_DIFF_SQL = f"""
+SELECT id, day, region, category, orders, revenue,
+       SUM(p)::BIGINT AS production_rows, SUM(1 - p)::BIGINT AS development_rows
+FROM (SELECT id, {SALE_DAY_SQL} AS day, region, category, orders, revenue, 1 AS p FROM raw_transactions
+      UNION ALL SELECT id, day, region, category, orders, revenue, 0 AS p FROM ({_ROWS_AFTER_RELOADS_SQL}))
+GROUP BY ALL HAVING SUM(p) <> SUM(1 - p)"""
+
+REVENUE_TREND_SQL = f"""
+WITH daily AS (
+  SELECT region, {SALE_DAY_SQL} AS sale_date, SUM(revenue)::DOUBLE AS revenue
+  FROM raw_transactions WHERE {SALE_DAY_SQL} IS NOT NULL GROUP BY ALL)
+SELECT d.region, d.sale_date, ANY_VALUE(d.revenue) AS revenue, SUM(e.revenue) FILTER (d.sale_date - e.sale_date < 7) AS revenue_7d,
+       SUM(e.revenue) FILTER (d.sale_date - e.sale_date = 7) AS revenue_week_earlier
+FROM daily d JOIN daily e ON d.region IS NOT DISTINCT FROM e.region AND d.sale_date - e.sale_date BETWEEN 0 AND 7
+GROUP BY d.region, d.sale_date"""
+
 CHANNEL_SUMMARY_SQL = _summary_sql(
     """(SELECT region, category, orders, revenue, NULL::VARCHAR AS channel FROM raw_transactions
         UNION ALL SELECT region, category, orders::BIGINT, revenue, channel FROM channel_batches)""",

@@ -55,6 +55,8 @@ CASES = [
     (q.reload_impact, q.RELOAD_IMPACT_SQL),
     (q.canonical_summary, q.CANONICAL_SUMMARY_SQL),
     (q.region_revenue_by_run, q.REGION_REVENUE_BY_RUN_SQL),
+    (q.revenue_trend, q.REVENUE_TREND_SQL),
+    (q.environment_diff, q.ENVIRONMENT_DIFF_SQL),
     (q.run_context, q.RUN_CONTEXT_SQL),
 ]
 
