@@ -16,7 +16,10 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
+import struct
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,10 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-_REMEMBERED = 1 << 19
+#: A space before a visible character always begins a new run, so texts may be cut there first.
+WORD_STARTS = re.compile(r"(?= \S)")
+#: Runs remembered since the last change of tables, and rows in memory at once.
+_REMEMBERED, _ROWS = 1 << 18, 256
 _DECODED_AT_ONCE = 1 << 14
 
 
@@ -50,7 +56,8 @@ class BytePairs:
         merges = [m.split(" ") if isinstance(m, str) else m for m in content["model"]["merges"]]
         pairs = [tuple(bytes(symbols[c] for c in part) for part in m) for m in merges]
         self.single = [ids[bytes([b])] for b in range(256)]
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.joined = [ids[a + b] for a, b in pairs]
         self.added = {t["content"]: t["id"] for t in content.get("added_tokens", ())}
         self.texts = {i: token for token, i in ids.items()} | {i: t.encode() for t, i in self.added.items()}
         self.lookahead = sufficient_lookahead(pairs)
@@ -58,22 +65,24 @@ class BytePairs:
     def merged(self, run: bytes) -> list[int]:
         """Tokens of a whole run of bytes: merge the pair of lowest rank, leftmost first, until none is left."""
         tokens = [self.single[b] for b in run]
-        while len(tokens) > 1:
-            found = [self.merges.get(pair) for pair in zip(tokens, tokens[1:])]
-            best = min((m for m in found if m), default=None)
-            if best is None:
-                break
-            joined, i = [], 0
-            while i < len(tokens):
-                match = i < len(found) and found[i] == best
-                joined.append(best[1] if match else tokens[i])
-                i += 1 + match
-            tokens = joined
+        rank, never = self.ranks.get, len(self.joined)
+        ranks = [rank(pair, never) for pair in zip(tokens, tokens[1:])]
+        while ranks and (best := min(ranks)) < never:
+            i = ranks.index(best)
+            tokens[i : i + 2] = [self.joined[best]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((tokens[i - 1], tokens[i]), never)
+            if i < len(ranks):
+                ranks[i] = rank((tokens[i], tokens[i + 1]), never)
         return tokens
 
     def encode_run(self, run: bytes) -> Iterator[int]:
         """Tokens of a run of any length, each as soon as the bytes that follow can no longer change it."""
         window = 4 * self.lookahead
+        if len(run) <= window:
+            yield from self.merged(run)
+            return
         start = 0
         while start < len(run):
             end = start + window
@@ -101,32 +110,52 @@ def sufficient_lookahead(pairs: list[tuple[bytes, bytes]]) -> int:
 
 
 class Encoder(dict):
-    """Encodes texts to ids, packed as little-endian unsigned 32-bit numbers; remembers the runs of short words."""
+    """Encodes texts to ids, packed as little-endian unsigned 32-bit numbers.
+
+    Remembers short runs.  A full table makes way for a new one, which takes
+    over the runs that are still in use.
+    """
 
     def __init__(self, pairs: BytePairs) -> None:
         super().__init__()
+        self.earlier: dict[str, bytes] = {}
         self.pairs = pairs
         self.runs = regex.compile(SPLIT).findall
         marks = "|".join(map(regex.escape, sorted(pairs.added, key=len, reverse=True)))
         self.marks = regex.compile(f"({marks})") if marks else None
 
-    def __missing__(self, run: str) -> bytes:
-        packed = np.fromiter(self.pairs.encode_run(run.encode()), "<u4").tobytes()
-        if len(run) <= 64:
+    def __missing__(self, word: str) -> bytes:
+        packed = self.earlier.pop(word, None)
+        if packed is None:
+            runs = self.runs(word)
+            if len(runs) > 1:
+                return b"".join(map(self.__getitem__, runs))
+            tokens = list(self.pairs.encode_run(word.encode()))
+            packed = struct.pack(f"<{len(tokens)}I", *tokens)
+        if len(word) <= 64:
             if len(self) >= _REMEMBERED:
+                self.earlier = dict(self)
                 self.clear()
-            self[run] = packed
+            self[word] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
         if not self.marks or not any(mark in text for mark in self.pairs.added):
-            return b"".join(map(self.__getitem__, self.runs(text)))
-        parts = self.marks.split(text)
+            return self._without_marks(text)
         return b"".join(
-            np.array([self.pairs.added[part]], "<u4").tobytes() if i % 2 else b"".join(map(self.__getitem__, self.runs(part)))
-            for i, part in enumerate(parts)
+            np.array([self.pairs.added[part]], "<u4").tobytes() if i % 2 else self._without_marks(part)
+            for i, part in enumerate(self.marks.split(text))
         )
 
+    def _without_marks(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, WORD_STARTS.split(text)))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> Encoder:
+    """The encoder of a process, which keeps its remembered words from one task to the next."""
+    return Encoder(BytePairs(definition))
+
 
 def decode(packed: bytes, texts: dict[int, bytes]) -> str:
     """The text of packed ids; bytes that are no UTF-8 become replacement characters, unknown ids nothing."""
@@ -139,6 +168,13 @@ def decode(packed: bytes, texts: dict[int, bytes]) -> str:
     return "".join(parts) + decoder.decode(b"", final=True)
 
 
+def in_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, ``_ROWS`` at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(start, _ROWS)
+
+
 def encode_texts(documents: DataFrame, definition: str) -> DataFrame:
     """``doc_id, token_ids`` for each row of ``documents(doc_id, text)``; other columns are ignored.
 
@@ -146,11 +182,10 @@ def encode_texts(documents: DataFrame, definition: str) -> DataFrame:
     and empty texts have none.  The vocabulary's added tokens are recognised
     where a text holds them.
     """
-    pairs = BytePairs(definition)
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(pairs).encode
-        for batch in batches:
+        encode = shared_encoder(definition).encode
+        for batch in in_parts(batches):
             ids = [encode(text or "") for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
 
@@ -160,10 +195,10 @@ def encode_texts(documents: DataFrame, definition: str) -> DataFrame:
 
 def decode_texts(encoded: DataFrame, definition: str) -> DataFrame:
     """``doc_id, token_ids, text`` for each row of ``encoded(doc_id, token_ids)``; NULL ids give an empty text."""
-    texts = BytePairs(definition).texts
 
     def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        texts = shared_encoder(definition).pairs.texts
+        for batch in in_parts(batches):
             found = pa.array([decode(ids or b"", texts) for ids in batch["token_ids"].to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["token_ids"], found], ["doc_id", "token_ids", "text"]
