@@ -102,6 +102,19 @@ def test_lines_with_one_changed_word(spark):
     assert sum(r.n_removed for r in got) >= 0.97 * 450
 
 
+def test_short_lines_are_compared_by_characters(spark):
+    """A wrong letter in a line of four words is a small change; another word at the end of a short line is not."""
+    rows = []
+    for i in range(60):
+        words = [f"{w}letters" for w in _words(4, 700 + i, 10**6)]
+        rows += [(i, " ".join(words)), (1000 + i, " ".join([*words[:3], words[3][:-1] + "z"]))]
+    rows += [(5000 + i, f"see also {hashlib.sha256(str(i).encode()).hexdigest()[:12]}") for i in range(400)]
+    given = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in line_duplicates.deduplicate_lines(given).collect()}
+    assert not any(n for i, n in got.items() if i < 1000 or i >= 5000)
+    assert sum(got[1000 + i] for i in range(60)) >= 6
+
+
 def test_lines(spark):
     long = " ".join(_words(400, 9))
     rows = [(2, f"{long}\nOnly here\n---\n{long}!"), (1, "Hello,  World\n---"), (3, f"hello world\n{long[:-1]}x"), (4, None), (5, "")]
