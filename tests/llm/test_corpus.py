@@ -112,7 +112,24 @@ def test_short_lines_are_compared_by_characters(spark):
     given = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.n_removed for r in line_duplicates.deduplicate_lines(given).collect()}
     assert not any(n for i, n in got.items() if i < 1000 or i >= 5000)
-    assert sum(got[1000 + i] for i in range(60)) >= 6
+    assert sum(got[1000 + i] for i in range(60)) >= 50
+
+
+def test_lines_with_many_changed_words(spark):
+    """Of lines with a twentieth, a tenth and a fifth of their words replaced, nearly all go."""
+    rows, kinds = [], [(length, share) for length in (40, 200) for share in (20, 10, 5)]
+    for kind, (length, share) in enumerate(kinds):
+        for i in range(200):
+            draw = random.Random(1000 * kind + i)
+            line = [f"w{draw.randrange(10**5):05}" for _ in range(length)]
+            rows.append((1000 * kind + i, " ".join(line)))
+            for at in draw.sample(range(length), length // share):
+                line[at] = f"x{draw.randrange(10**5):05}"
+            rows.append((1000 * kind + 500 + i, " ".join(line)))
+    got = line_duplicates.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert not any(r.n_removed for r in got if r.doc_id % 1000 < 500)
+    removed = Counter(r.doc_id // 1000 for r in got if r.n_removed)
+    assert all(removed[kind] >= 0.95 * 200 for kind in range(len(kinds)))
 
 
 def test_lines(spark):
