@@ -6,7 +6,9 @@ Neighbouring windows with one anchor form a segment.  Equal segments are one
 text with its smallest document; that settles every other copy.  What is left
 are segments that share an anchor but differ somewhere.  A shard indexes all
 of them for its anchors, and each one's windows are searched backwards for an
-occurrence in a smaller document.
+occurrence in a smaller document.  An anchor with very many such segments, as
+a common phrase has, would make one shard too large; its segments are cut into
+single windows, and equal ones are settled as equal segments are.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from ledgerlake.llm.words import WordHashes, mixed, split_words
 
 ANCHOR_WORDS = 8
 SHARD_SEGMENTS = 4000
+#: Anchors with more unlike segments than this are not searched in one shard.
+ANCHOR_SEGMENTS = 1000
 _ODD = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -98,14 +102,45 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     unlike = distinct.join(mixed_anchors.where("low <> high").select("anchor"), "anchor")
     unlike = parts.join(unlike.drop("last"), ["anchor", "content"]).where("doc_id = first")
     unlike = stored(unlike.select("anchor", "doc_id", "start", "windows"), "unlike")
-    searched = _searched(texts, unlike, window)
+    common = unlike.groupBy("anchor").count().where(F.col("count") > ANCHOR_SEGMENTS).select("anchor")
+    common = stored(common, "common")
+    found = _searched(texts, stored(unlike.join(common, "anchor", "left_anti"), "rare"), window)
+    if not common.isEmpty():
+        found = found.union(_equal_windows(texts, unlike.join(common, "anchor", "left_semi"), window))
 
-    removed = copies.union(searched).groupBy(F.col("doc_id").alias("of_id"))
+    removed = copies.union(found).groupBy(F.col("doc_id").alias("of_id"))
     removed = removed.agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     rows = texts.join(removed, F.col("doc_id") == F.col("of_id"), "left").select("doc_id", "text", "starts", "ends")
     return rows.mapInArrow(_kept, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string")
 
 
+def _equal_windows(texts: DataFrame, parts: DataFrame, window: int) -> DataFrame:
+    """``doc_id, start, end`` of the windows of ``parts`` that smaller documents hold, by the windows' hashes."""
+    wanted = parts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("parts"))
+
+    def single(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for doc_id, text, parts in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "parts")), strict=True):
+                words = hashes.of(split_words(text))
+                for part in parts:
+                    first, count = part["start"], min(part["windows"], len(words) - window + 1 - part["start"])
+                    if count < 1:  # another text of a repeated id
+                        continue
+                    content = np.zeros(count, np.uint64)
+                    for i in range(first, first + window):
+                        content = content * np.uint64(_ODD) + words[i : i + count]
+                    starts = np.arange(first, first + count)
+                    columns = [np.full(count, doc_id, np.int64), mixed(content).view(np.int64), starts]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "content", "start"])
+
+    rows = texts.join(wanted, "doc_id").mapInArrow(single, "doc_id bigint, content bigint, start bigint")
+    rows = stored(rows, "windows")
+    firsts = rows.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    found = rows.join(firsts.where("first <> last"), "content").where("doc_id <> first")
+    return found.select("doc_id", "start", (F.col("start") + window).alias("end"))
+
+
 def _searched(texts: DataFrame, unlike: DataFrame, window: int) -> DataFrame:
     """``doc_id, start, end`` of the windows of ``unlike`` segments that smaller documents hold."""
     shards = max(1, -(-unlike.count() // SHARD_SEGMENTS))

@@ -184,6 +184,25 @@ def test_passages(documents, texts):
     assert got == want and want[12][1] == 90
 
 
+def test_passages_around_a_common_phrase(spark, monkeypatch):
+    """No shard holds all the texts around a common phrase, and copies that include it are found as before."""
+    phrase, sizes = _words(30, 60), []
+    rows = [(i, " ".join(_words(45, 8000 + i) + phrase + _words(45, 9000 + i))) for i in range(1200)]
+    rows += [(2000 + i, " ".join(["other", *rows[i][1].split()[20:80], "end"])) for i in range(5)]
+    search = passages._searched
+
+    def counted(texts, parts, window):
+        sizes.append(parts.groupBy("anchor").count().agg({"count": "max"}).first()[0] or 0)
+        return search(texts, parts, window)
+
+    monkeypatch.setattr(passages, "_searched", counted)
+    monkeypatch.setattr(passages, "ANCHOR_SEGMENTS", 100, raising=False)
+    given = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in passages.remove_repeated_passages(given).collect()}
+    assert got == {i: 60 if i >= 2000 else 0 for i, _ in rows}
+    assert max(sizes) <= 100
+
+
 def test_language_model(documents, texts):
     learn = documents.selectExpr("*", "doc_id <> 9 AS learn")
     counts = Counter(w for i, t in texts.items() if i != 9 for w in [*_tokens(t), None])
