@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerlake.functions.numbers import divide_round, null_to_zero
 
@@ -97,18 +98,21 @@ def approx_distinct_count(
     df: DataFrame, column: str = "region", alias: str = "unique_regions", log_size: int = 14
 ) -> DataFrame:
     """HyperLogLog estimate of the distinct non-NULL values; a fixed-size sketch per task."""
-    return df.agg(_estimate(column, log_size).alias(alias))
+    return df.agg(_estimate(df, column, log_size).alias(alias))
 
 
 def approx_distinct_per_group(
     df: DataFrame, group: str, column: str, alias: str, log_size: int = 14
 ) -> DataFrame:
     """HyperLogLog estimate per group; sketches merge map-side, so hot groups stay cheap."""
-    return df.groupBy(group).agg(_estimate(column, log_size).alias(alias))
+    return df.groupBy(group).agg(_estimate(df, column, log_size).alias(alias))
 
 
-def _estimate(column: str, log_size: int) -> Column:
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, log_size)), F.lit(0).cast("bigint"))
+def _estimate(df: DataFrame, column: str, log_size: int) -> Column:
+    values = F.col(column)
+    if isinstance(df.select(column).schema[0].dataType, StringType):
+        values = F.concat(F.lit("="), values)  # sketches ignore empty strings
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(values, log_size)), F.lit(0).cast("bigint"))
 
 
 # The region-category summary as SQL text over a relation named ``raw_data``.

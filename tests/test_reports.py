@@ -10,6 +10,7 @@ import pytest
 
 from ledgerlake import queries as q
 from ledgerlake.operators.ordering import ResultTooLarge
+from ledgerlake.operators.summary import approx_distinct_count
 from ledgerlake.sources.tables import RAW_TRANSACTIONS, read_table
 
 
@@ -227,3 +228,8 @@ def test_clean_validate_reasons_per_row(spark, odd):
         want.append(repr(tuple(r) + (day, reasons, not reasons)))
     got = [repr(tuple(r)[:-2] + (list(r.reasons), r.is_valid)) for r in q.clean_validate(spark, odd).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_approximate_distinct_count_includes_the_empty_string(spark):
+    rows = spark.createDataFrame([("",), ("a",), ("b",), (None,), ("a",)], "region string")
+    assert approx_distinct_count(rows).first().unique_regions == 3
