@@ -1,13 +1,16 @@
-"""Chart datasets and the sales dashboard.
+"""Chart datasets, the sales dashboard and dashboards of a user's own charts.
 
 A chart is a spec (type, title, keys, series) plus its data, an ordered list
-of records.  Each dataset is built by one aggregation whose final step packs
-the already-aggregated rows into a sorted array, so no global sort and no
+of records.  ``chart`` builds one from any relation; the sales charts below are
+calls of it.  The sales datasets are built by one aggregation whose final step
+packs the already-aggregated rows into a sorted array, so no global sort and no
 driver-side loop is involved.  Drawing the charts is left to the viewer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -51,13 +54,116 @@ def series(*entries: tuple[str, str, str]) -> Column:
     )
 
 
+METRIC = "metric"
+
+# Rows that one chart may hold; a chart is a single record, built by one task.
+MAX_CHART_ROWS = 10_000
+
+
+def relation_records(relation: DataFrame, max_rows: int = MAX_CHART_ROWS) -> DataFrame:
+    """One row whose ``data`` lists all rows of ``relation`` as records, in the relation's order.
+
+    Raises when there are more than ``max_rows`` rows; none is ever dropped.
+    """
+    # The numbers rise along the relation's order, which collecting does not keep.
+    numbered = relation.limit(max_rows + 1).select(F.monotonically_increasing_id().alias("n"), F.struct("*").alias("r"))
+    data = numbered.agg(ordered_records(F.col("n"), F.col("r")).alias("data"))
+    too_many = F.raise_error(F.lit(f"a chart holds {max_rows} rows at most; aggregate the relation first"))
+    return data.select(F.when(F.size("data") > max_rows, too_many).otherwise(F.col("data")).alias("data"))
+
+
+def chart(
+    source: DataFrame,
+    chart_type: str,
+    title: str | None = None,
+    subtitle: Column | None = None,
+    value: Column | None = None,
+    unit: str | None = None,
+    label: Column | None = None,
+    x_key: str | None = None,
+    series_of: Sequence[tuple[str, str, str]] | None = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """One row with exactly the fields given, and the ``data`` of the one-row ``source`` unless it is a metric."""
+    fields = {
+        "type": F.lit(chart_type),
+        "title": None if title is None else F.lit(title),
+        "subtitle": subtitle,
+        "value": value,
+        "unit": None if unit is None else F.lit(unit),
+        "label": label,
+        "x_key": None if x_key is None else F.lit(x_key),
+        "series": None if series_of is None else series(*series_of),
+        "columns": None if columns is None else F.array(*[F.lit(c) for c in columns]),
+        "data": None if chart_type == METRIC else F.col("data"),
+    }
+    return source.select(*[column.alias(name) for name, column in fields.items() if column is not None])
+
+
+@dataclass(frozen=True)
+class UserChart:
+    """A chart of any relation: its rows in their order or, for a metric, the ``value`` column of its only row."""
+
+    type: str
+    relation: DataFrame
+    title: str | None = None
+    subtitle: str | None = None
+    value: str | None = None
+    unit: str | None = None
+    label: str | None = None
+    x_key: str | None = None
+    series: Sequence[tuple[str, str, str]] | None = None
+    columns: Sequence[str] | None = None
+
+    def __post_init__(self) -> None:
+        if (self.type == METRIC) != (self.value is not None):
+            raise ValueError("metrics, and no other charts, name their value column")
+        named = [self.x_key, self.value, *(s[0] for s in self.series or ()), *(self.columns or ())]
+        missing = [c for c in named if c is not None and c not in self.relation.columns]
+        if missing:
+            raise ValueError(f"{self.title or self.type}: the relation has no columns {missing}")
+
+    def row(self) -> DataFrame:
+        """The chart as one row of typed fields."""
+        text = {k: None if v is None else F.lit(v) for k, v in (("subtitle", self.subtitle), ("label", self.label))}
+        spec = {"title": self.title, "unit": self.unit, "x_key": self.x_key, "series_of": self.series, "columns": self.columns}
+        if self.type != METRIC:
+            return chart(relation_records(self.relation), self.type, **text, **spec)
+        only = self.relation.limit(2).agg(F.collect_list(F.struct(self.value)).alias("rows"))
+        value = F.when(F.size("rows") == 1, F.element_at("rows", 1)[self.value]).otherwise(
+            F.raise_error(F.lit(f"the metric {self.title!r} needs a relation of one row"))
+        )
+        return chart(only, self.type, value=value, **text, **spec)
+
+
+def user_dashboard(charts: Sequence[UserChart]) -> DataFrame:
+    """One row per chart: its ``position`` from 1 and the ``chart`` as a JSON object of the fields given."""
+    if not charts:
+        raise ValueError("a dashboard needs a chart")
+    rows = []
+    for position, user_chart in enumerate(charts, start=1):
+        row = user_chart.row()
+        fields = [F.col(c).alias("xKey" if c == "x_key" else c) for c in row.columns]
+        rows.append(row.select(F.lit(position).alias("position"), record_json(F.struct(*fields)).alias("chart")))
+    dashboard = rows[0]
+    for row in rows[1:]:
+        dashboard = dashboard.unionByName(row)
+    return dashboard
+
+
+def charts_document(charts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one for each group of ``by``: ``document`` = ``{"charts": [...]}`` of the ``chart`` texts by ``position``."""
+    texts = F.transform(F.sort_array(F.collect_list(F.struct("position", "chart"))), lambda c: c["chart"])
+    return charts.groupBy(*by).agg(F.concat(F.lit('{"charts":['), F.array_join(texts, ","), F.lit("]}")).alias("document"))
+
+
 def _day(as_of: date) -> Column:
     return F.lit(as_of.isoformat()).cast("date")
 
 
 # ------------------------------------------------------------------ region data
-def region_records(region_rows: DataFrame) -> DataFrame:
-    """One row whose ``data`` lists ``{region, revenue, orders}`` in revenue order.
+def region_records(region_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one for each group of ``by``, whose ``data`` lists ``{region, revenue, orders}`` in revenue order.
 
     Revenue is rounded for display (exact binary value, ties to even) but the
     order uses the unrounded value: descending, NULL last, ties by region
@@ -69,7 +175,7 @@ def region_records(region_rows: DataFrame) -> DataFrame:
         round_half_even_exact(F.col("revenue"), 2).alias("revenue"),
         F.col("orders").cast("bigint").alias("orders"),
     )
-    return region_rows.agg(ordered_records(key, record).alias("data"))
+    return region_rows.groupBy(*by).agg(ordered_records(key, record).alias("data"))
 
 
 def _sum_field(data: Column, field: str, zero: Column) -> Column:
@@ -89,35 +195,20 @@ def rounded_totals(region_data: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------- charts
 def metric_tile(region_data: DataFrame, as_of: date) -> DataFrame:
     """Total revenue tile: ``type, title, value, unit, label``."""
-    return region_data.select(
-        F.lit("metric").alias("type"),
-        F.lit("Total Revenue").alias("title"),
-        _sum_field(F.col("data"), "revenue", F.lit(0.0)).alias("value"),
-        F.lit("USD").alias("unit"),
-        as_of_label(_day(as_of)).alias("label"),
-    )
+    total = _sum_field(F.col("data"), "revenue", F.lit(0.0))
+    return chart(region_data, METRIC, "Total Revenue", value=total, unit="USD", label=as_of_label(_day(as_of)))
 
 
 def bar_dataset(region_data: DataFrame, as_of: date) -> DataFrame:
     """Revenue-by-region bar chart with revenue and orders series."""
-    return region_data.select(
-        F.lit("bar").alias("type"),
-        F.lit("Revenue by Region").alias("title"),
-        as_of_subtitle(_day(as_of)).alias("subtitle"),
-        F.lit("region").alias("x_key"),
-        series(REVENUE_SERIES, ORDERS_SERIES).alias("series"),
-        F.col("data"),
-    )
+    subtitle = as_of_subtitle(_day(as_of))
+    both = [REVENUE_SERIES, ORDERS_SERIES]
+    return chart(region_data, "bar", "Revenue by Region", subtitle=subtitle, x_key="region", series_of=both)
 
 
 def table_dataset(region_data: DataFrame) -> DataFrame:
     """Region breakdown table with its column list."""
-    return region_data.select(
-        F.lit("table").alias("type"),
-        F.lit("Region Breakdown").alias("title"),
-        F.array(*[F.lit(c) for c in REGION_COLUMNS]).alias("columns"),
-        F.col("data"),
-    )
+    return chart(region_data, "table", "Region Breakdown", columns=REGION_COLUMNS)
 
 
 def monthly_revenue(raw: DataFrame, keep_unknown: bool = True) -> DataFrame:
@@ -135,13 +226,7 @@ def month_series_chart(raw: DataFrame, chart_type: str, title: str) -> DataFrame
     # aggregate and evaluate per transaction row.
     record = F.when(F.col("month").isNotNull(), F.struct(F.col("month"), F.col("revenue")))
     data = months.agg(ordered_records(F.col("month"), record).alias("data"))
-    return data.select(
-        F.lit(chart_type).alias("type"),
-        F.lit(title).alias("title"),
-        F.lit("month").alias("x_key"),
-        series(REVENUE_SERIES).alias("series"),
-        F.col("data"),
-    )
+    return chart(data, chart_type, title, x_key="month", series_of=[REVENUE_SERIES])
 
 
 def line_dataset(raw: DataFrame) -> DataFrame:
@@ -161,94 +246,49 @@ def pie_dataset(raw: DataFrame) -> DataFrame:
     key = descending_nulls_last_key(F.col("revenue"), F.col("product_category"))
     record = F.struct(F.col("product_category"), F.col("revenue"))
     data = slices.agg(ordered_records(key, record).alias("data"))
-    return data.select(
-        F.lit("pie").alias("type"),
-        F.lit("Revenue by Category").alias("title"),
-        F.lit("product_category").alias("x_key"),
-        series(REVENUE_SERIES).alias("series"),
-        F.col("data"),
-    )
+    return chart(data, "pie", "Revenue by Category", x_key="product_category", series_of=[REVENUE_SERIES])
 
 
 # ------------------------------------------------------------------- dashboard
-DASHBOARD_COLUMNS = [
-    "position",
-    "type",
-    "title",
-    "subtitle",
-    "value",
-    "unit",
-    "label",
-    "x_key",
-    "series",
-    "columns",
-    "data",
-]
-
-
-def _chart(
-    position: int,
-    chart_type: str,
-    title: str,
-    subtitle: Column | None = None,
-    value: Column | None = None,
-    unit: str | None = None,
-    label: Column | None = None,
-    x_key: str | None = None,
-    series_col: Column | None = None,
-    columns: Column | None = None,
-    data: Column | None = None,
-) -> Column:
-    def or_null(c: Column | None, t: T.DataType) -> Column:
-        return c.cast(t) if c is not None else F.lit(None).cast(t)
-
-    return F.struct(
-        F.lit(position).cast("int").alias("position"),
-        F.lit(chart_type).alias("type"),
-        F.lit(title).alias("title"),
-        or_null(subtitle, T.StringType()).alias("subtitle"),
-        or_null(value, T.DoubleType()).alias("value"),
-        or_null(F.lit(unit) if unit else None, T.StringType()).alias("unit"),
-        or_null(label, T.StringType()).alias("label"),
-        or_null(F.lit(x_key) if x_key else None, T.StringType()).alias("x_key"),
-        or_null(series_col, SERIES_TYPE).alias("series"),
-        or_null(columns, T.ArrayType(T.StringType())).alias("columns"),
-        or_null(data, REGION_DATA_TYPE).alias("data"),
-    )
-
-
-def sales_dashboard(region_data: DataFrame, as_of: date) -> DataFrame:
-    """The four charts in order: revenue tile, orders tile, region bar chart, region table."""
+_CHART_TYPES = {
+    "type": T.StringType(),
+    "title": T.StringType(),
+    "subtitle": T.StringType(),
+    "value": T.DoubleType(),
+    "unit": T.StringType(),
+    "label": T.StringType(),
+    "x_key": T.StringType(),
+    "series": SERIES_TYPE,
+    "columns": T.ArrayType(T.StringType()),
+    "data": REGION_DATA_TYPE,
+}
+DASHBOARD_COLUMNS = ["position", *_CHART_TYPES]
+
+
+def _chart(position: int, **given: Column) -> Column:
+    """One chart of the dashboard; fields that are not given are NULL."""
+    fields = [given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _CHART_TYPES.items()]
+    return F.struct(F.lit(position).alias("position"), *fields)
+
+
+def sales_dashboard(region_data: DataFrame, as_of: date | Column, by: Sequence[str] = ()) -> DataFrame:
+    """The four charts in order: revenue tile, orders tile, region bar chart, region table.
+
+    With several rows of ``region_data``, told apart by the columns ``by``, there are four charts for each.
+    """
     data = F.col("data")
-    day = _day(as_of)
+    day = as_of if isinstance(as_of, Column) else _day(as_of)
+    revenue, orders = _sum_field(data, "revenue", F.lit(0.0)), _sum_field(data, "orders", F.lit(0).cast("bigint"))
+    bars = {"x_key": F.lit("region"), "series": series(REVENUE_SERIES, ORDERS_SERIES), "data": data}
+    listed = F.array(*[F.lit(c) for c in REGION_COLUMNS])
+    label = as_of_label(day)
     charts = F.array(
-        _chart(
-            1,
-            "metric",
-            "Total Revenue",
-            value=_sum_field(data, "revenue", F.lit(0.0)),
-            unit="USD",
-            label=as_of_label(day),
-        ),
-        _chart(
-            2,
-            "metric",
-            "Total Orders",
-            value=_sum_field(data, "orders", F.lit(0).cast("bigint")),
-            label=as_of_label(day),
-        ),
-        _chart(
-            3,
-            "bar",
-            "Revenue by Region",
-            subtitle=as_of_subtitle(day),
-            x_key="region",
-            series_col=series(REVENUE_SERIES, ORDERS_SERIES),
-            data=data,
-        ),
-        _chart(4, "table", "Region Breakdown", columns=F.array(*[F.lit(c) for c in REGION_COLUMNS]), data=data),
+        _chart(1, type=F.lit(METRIC), title=F.lit("Total Revenue"), value=revenue, unit=F.lit("USD"), label=label),
+        _chart(2, type=F.lit(METRIC), title=F.lit("Total Orders"), value=orders, label=label),
+        _chart(3, type=F.lit("bar"), title=F.lit("Revenue by Region"), subtitle=as_of_subtitle(day), **bars),
+        _chart(4, type=F.lit("table"), title=F.lit("Region Breakdown"), columns=listed, data=data),
     )
-    return region_data.select(F.inline(charts)).select(*DASHBOARD_COLUMNS)
+    return region_data.select(*by, F.inline(charts)).select(*by, *DASHBOARD_COLUMNS)
 
 
 def _chart_json(row_fields: list[Column], data: Column | None) -> Column:
@@ -260,8 +300,8 @@ def _chart_json(row_fields: list[Column], data: Column | None) -> Column:
     return F.concat(body, F.lit(',"data":'), record_json(data, keep_nulls=True), F.lit("}"))
 
 
-def dashboard_document(dashboard: DataFrame) -> DataFrame:
-    """One row: ``document`` = ``{"charts": [...]}`` with the charts in dashboard order.
+def dashboard_document(dashboard: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one for each group of ``by``: ``document`` = ``{"charts": [...]}`` in dashboard order.
 
     Each chart keeps only its own fields (``xKey`` for the bar chart's key).
     """
@@ -277,12 +317,13 @@ def dashboard_document(dashboard: DataFrame) -> DataFrame:
         series_json.alias("series"),
         F.col("columns"),
     ]
-    chart = F.when(F.col("data").isNull(), _chart_json(fields, None)).otherwise(_chart_json(fields, F.col("data")))
-    ordered = dashboard.select(F.struct(F.col("position"), chart.alias("json")).alias("c"))
-    return ordered.agg(
-        F.concat(
-            F.lit('{"charts":['),
-            F.array_join(F.transform(F.sort_array(F.collect_list("c")), lambda c: c["json"]), ","),
-            F.lit("]}"),
-        ).alias("document")
-    )
+    text = F.when(F.col("data").isNull(), _chart_json(fields, None)).otherwise(_chart_json(fields, F.col("data")))
+    return charts_document(dashboard.select(*by, "position", text.alias("chart")), by)
+
+
+def dashboard_from_document(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The charts of stored sales dashboards again, in the columns that they were made from."""
+    fields = [f"{'xKey' if c == 'x_key' else c} {t.simpleString()}" for c, t in _CHART_TYPES.items()]
+    charts = F.from_json("document", f"charts array<struct<{', '.join(fields)}>>")["charts"]
+    rows = documents.select(*by, F.posexplode(charts).alias("n", "c"))
+    return rows.select(*by, (F.col("n") + 1).alias("position"), "c.*").withColumnRenamed("xKey", "x_key")

@@ -19,7 +19,14 @@ from pyspark.sql import types as T
 from ledgerlake.functions.records import record_json
 from ledgerlake.operators.summary import SUMMARY_COLUMNS, headline_metrics, region_rows, summarize
 from ledgerlake.operators.windows import previous_day_arrivals
-from ledgerlake.plans.charts import dashboard_document, region_records, sales_dashboard
+from ledgerlake.plans.charts import (
+    UserChart,
+    charts_document,
+    dashboard_document,
+    region_records,
+    sales_dashboard,
+    user_dashboard,
+)
 from ledgerlake.sources.lakehouse import Lakehouse
 
 SALES = "sales"
@@ -201,6 +208,21 @@ def visualize(
     return 4, stored
 
 
+def publish_charts(lake: Lakehouse, charts: UserChart | list[UserChart], repo_id: str, viz_id: str) -> DataFrame:
+    """Store a user's charts as one document under ``viz_id``; return ``position`` and ``chart`` as stored.
+
+    A list gives ``{"charts": [...]}``; a chart that is not in a list is stored alone, as its own object.
+    """
+    if isinstance(charts, UserChart):
+        lake.store_document(user_dashboard([charts]).select(F.col("chart").alias("document")), repo_id, viz_id)
+        return lake.read_document(repo_id, viz_id).select(F.lit(1).alias("position"), F.col("document").alias("chart"))
+    lake.store_document(charts_document(user_dashboard(charts)), repo_id, viz_id)
+    # The charts differ in their fields, so each is taken from the document as it stands there.
+    stored = F.variant_get(F.parse_json("document"), "$.charts", "array<variant>")
+    rows = lake.read_document(repo_id, viz_id).select(F.posexplode(stored).alias("n", "c"))
+    return rows.select((F.col("n") + 1).alias("position"), F.to_json("c").alias("chart"))
+
+
 STAGE_SCHEMA = T.StructType(
     [
         T.StructField("position", T.IntegerType()),

@@ -2,41 +2,42 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlake.operators.versions import current_requests, with_sale_day
+from ledgerlake.operators.windows import arrived_between
 from ledgerlake.sources.lakehouse import Lakehouse
+from ledgerlake.sources.partitioned import PartitionedTable
 
 DAY_TABLE_COLUMNS = ["id", "region", "category", "orders", "revenue", "day"]
 
 
 def load_by_day(lake: Lakehouse, raw: DataFrame, name: str) -> int:
     """(Re)create ``name`` partitioned by sale ``day``; unreadable days sit under NULL."""
-    rows = with_sale_day(raw).select(*DAY_TABLE_COLUMNS)
-    return lake.create_table(rows, name, partition_by=["day"], cluster=True)
+    return PartitionedTable(lake, name, "day").load(with_sale_day(raw).select(*DAY_TABLE_COLUMNS))
 
 
-def apply_reloads(lake: Lakehouse, name: str, requests: DataFrame, restated: DataFrame) -> list:
+def apply_reloads(lake: Lakehouse, name: str, requests: DataFrame, restated: DataFrame) -> list[date]:
     """Replace each requested day of ``name`` with its current request's rows.
 
-    Only requested days are rewritten: days with replacement rows in one
-    dynamic partition overwrite, days whose current request brings no rows by
-    emptying that partition.  Applying the same requests again gives the same
-    table.  Returns the days that were emptied.
+    A day whose current request brings no rows becomes empty.  Readers see all
+    days change together, and a failure leaves every day as it was.  Other days
+    are neither read nor written.  Applying the same requests again gives the
+    same table.  Returns the days that were emptied.
     """
     current = current_requests(requests).select("day", "request_id")
     replacement = restated.join(current, "request_id", "inner").select(*DAY_TABLE_COLUMNS)
-    lake.overwrite_partitions(replacement, name)
-    # Days whose current request has no rows; at most one row per calendar day.
-    empty_days = (
-        current.join(restated.select("request_id").distinct(), "request_id", "left_anti")
-        .select("day")
-        .orderBy("day")
-        .collect()
-    )
-    for row in empty_days:
-        lake.empty_partition(name, "day", f"DATE'{row['day'].isoformat()}'")
-    return [row["day"] for row in empty_days]
+    days = requested_days(requests)
+    filled = PartitionedTable(lake, name, "day").change(replacement, clear=days)
+    return [date.fromisoformat(day) for day in days if day not in filled]
+
+
+def requested_days(requests: DataFrame) -> list[str]:
+    """The days that the requests name, one for each calendar day at most."""
+    return sorted(row["day"].isoformat() for row in requests.select("day").distinct().collect())
 
 
 def incremental_daily_load(
@@ -86,3 +87,28 @@ def schema_rewrite(
     lake.replace(raw, name)
     lake.rewrite(name, rename=rename if rename is not None else {"category": "product_category"}, drop=drop)
     return lake.table(name)
+
+
+BATCH_COLUMNS = ["id", "date", "region", "category", "orders", "revenue", "channel"]
+
+
+def widen_column(
+    lake: Lakehouse, batches: DataFrame, raw: DataFrame, name: str = "sales.channel_transactions"
+) -> DataFrame:
+    """Store the channel batches, whose orders are 32-bit, then make room for the raw rows' 64-bit ones and append them."""
+    lake.create_table(batches.select(*BATCH_COLUMNS), name)
+    lake.widen(name, {"orders": "bigint"})
+    lake.append_evolving(raw.select(*[c for c in BATCH_COLUMNS if c in raw.columns]), name)
+    return lake.table(name).select(*BATCH_COLUMNS)
+
+
+def replace_by_month(lake: Lakehouse, rows: DataFrame, arrival: str, name: str) -> dict[date, str]:
+    """Replace ``name`` by each calendar month's arrivals in turn, oldest first; returns the version of each month."""
+    month = F.trunc(F.to_date(arrival), "month").alias("month")
+    months = [r["month"] for r in rows.select(month).distinct().orderBy("month").collect()]
+    made = {}
+    for start in months:
+        end = date(start.year + start.month // 12, start.month % 12 + 1, 1)
+        lake.replace(arrived_between(rows, start, end, arrival), name)
+        made[start] = lake.version_in_use(name)
+    return made

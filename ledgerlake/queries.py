@@ -21,7 +21,7 @@ from ledgerlake.functions.numbers import as_double, as_long, divide_round, null_
 from ledgerlake.functions.records import record_json
 from ledgerlake.functions.text import as_of_label, as_of_subtitle, money_text, qualified_name
 from ledgerlake.operators import keys, ordering, summary, validation, versions, windows
-from ledgerlake.plans import charts, jobs, loads
+from ledgerlake.plans import charts, consolidation, history, jobs, loads, reloads
 from ledgerlake.sources import feed as feed_source
 from ledgerlake.sources.lakehouse import Lakehouse
 from ledgerlake.sources.storage import run_root, run_tag
@@ -366,6 +366,43 @@ def dashboard_json_sink(
     )
 
 
+def dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard of every daily run that the raw rows have seen, read back from the stored documents."""
+    lake, raw = _lake(spark, "dashboard_history"), _raw(spark, data_dir)
+    history.store_dashboards(lake, raw, *history.run_days(raw))
+    return history.read_dashboards(lake)
+
+
+def channel_charts(batches: DataFrame, feed: DataFrame) -> list[charts.UserChart]:
+    """A dashboard of what the channels sold and how many feed messages came each day."""
+    by_channel = batches.groupBy("channel").agg(
+        F.sum(F.col("revenue").cast("double")).alias("revenue"), F.sum(F.col("orders").cast("bigint")).alias("orders")
+    )
+    in_order = by_channel.orderBy(F.asc_nulls_last("channel"))
+    messages = feed.groupBy(day_text(F.to_date("received_at")).alias("day")).agg(F.count(F.lit(1)).alias("messages"))
+    revenue, counted = [charts.REVENUE_SERIES], [("messages", "Messages", charts.ORDERS_SERIES[2])]
+    total = by_channel.agg(F.sum("revenue").alias("revenue"))
+    return [
+        charts.UserChart("metric", total, "Channel Revenue", value="revenue", unit="USD"),
+        charts.UserChart("pie", in_order, "Revenue by Channel", x_key="channel", series=revenue),
+        charts.UserChart("line", messages.orderBy("day"), "Feed Messages", "Per UTC day", x_key="day", series=counted),
+        charts.UserChart("table", in_order, "Channels"),
+    ]
+
+
+def custom_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    user_charts: list[charts.UserChart] | None = None,
+    repo_id: str = DEFAULT_REPO_ID,
+    viz_id: str = "channel-dashboard",
+) -> DataFrame:
+    """Publish a user's charts, or those of the sales channels, under a viz id; return the stored charts."""
+    if user_charts is None:
+        user_charts = channel_charts(*(read_table(spark, data_dir, t) for t in (CHANNEL_BATCHES, TRANSACTION_FEED)))
+    return jobs.publish_charts(_lake(spark, "custom_dashboard"), user_charts, repo_id, viz_id)
+
+
 # ------------------------------------------------------------------------- jobs
 def extract_job(
     spark: SparkSession, data_dir: str, *args: str, execution_id: str | None = None
@@ -492,6 +529,66 @@ def schema_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def widen_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel batches with their orders widened to 64 bits, and the raw rows appended."""
+    lake = _lake(spark, "widen_column")
+    return loads.widen_column(lake, read_table(spark, data_dir, CHANNEL_BATCHES), _raw(spark, data_dir))
+
+
+def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current row of every transaction, whichever source delivered it."""
+    feed, batches = (read_table(spark, data_dir, t) for t in (TRANSACTION_FEED, CHANNEL_BATCHES))
+    return consolidation.consolidate_sources(_lake(spark, "consolidate_sources"), _raw(spark, data_dir), feed, batches)
+
+
+def expire_table_versions(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
+    """Replace a table by each month's arrivals in turn, restore its first version, expire old ones, and list all.
+
+    ``rows`` are read back from the versions that are left.
+    """
+    lake = _lake(spark, "expire_table_versions")
+    made = loads.replace_by_month(lake, _raw(spark, data_dir), "loaded_at", RAW_NAME)
+    if not made:
+        return spark.createDataFrame([], _VERSION_SCHEMA)
+    lake.restore_version(RAW_NAME, next(iter(made.values())))
+    lake.expire_versions(RAW_NAME, keep)
+    kept, in_use = set(lake.versions(RAW_NAME)), lake.version_in_use(RAW_NAME)
+    rows = [(n, month, v == in_use, v in kept) for n, (month, v) in enumerate(made.items(), start=1)]
+    listed = spark.createDataFrame(rows, "version int, loaded_month date, is_current boolean, is_kept boolean")
+    counts = None
+    for n, version in enumerate(made.values(), start=1):
+        if version in kept:
+            stored = lake.read_version(RAW_NAME, version).agg(F.lit(n).alias("version"), F.count(F.lit(1)).alias("rows"))
+            counts = stored if counts is None else counts.unionByName(stored)
+    return listed.join(counts, "version", "left").select(*[f.split()[0] for f in _VERSION_SCHEMA.split(", ")])
+
+
+_VERSION_SCHEMA = "version int, loaded_month date, is_current boolean, is_kept boolean, rows bigint"
+
+
+def reload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's batch of day reloads did to the table."""
+    requests, restated = (read_table(spark, data_dir, t) for t in (RELOAD_REQUESTS, RESTATED_ROWS))
+    return reloads.reload_batches(_lake(spark, "reload_batches"), _raw(spark, data_dir), requests, restated)
+
+
+def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored summary moved when it was refreshed after the day reloads."""
+    requests, restated = (read_table(spark, data_dir, t) for t in (RELOAD_REQUESTS, RESTATED_ROWS))
+    return reloads.refresh_summary(_lake(spark, "summary_refresh"), _raw(spark, data_dir), requests, restated)
+
+
+def distinct_ids_by_range(
+    spark: SparkSession, data_dir: str, ranges: list[tuple[date, date]] | None = None
+) -> DataFrame:
+    """About how many distinct transactions each range of sale days holds; by default all ranges of whole months."""
+    lake = _lake(spark, "distinct_ids_by_range")
+    reloads.store_id_sketches(lake, _raw(spark, data_dir))
+    if ranges is None:
+        return reloads.distinct_ids(lake, reloads.month_ranges(lake))
+    return reloads.distinct_ids(lake, spark.createDataFrame(ranges, "first_day date, last_day date"))
+
+
 # ------------------------------------------------------------------------- feed
 def feed_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_source.outcome_counts(feed_source.parse_feed(read_table(spark, data_dir, TRANSACTION_FEED)))
@@ -835,6 +932,52 @@ FROM (SELECT id, {SALE_DAY_SQL} AS day, region, category, orders, revenue, 1 AS
       UNION ALL SELECT id, day, region, category, orders, revenue, 0 AS p FROM ({_ROWS_AFTER_RELOADS_SQL}))
 GROUP BY ALL HAVING SUM(p) <> SUM(1 - p)"""
 
+SUMMARY_CHANGES_SQL = f"""
+SELECT region, category AS product_category,
+       SUM(orders) FILTER (NOT later)::BIGINT AS orders_before, SUM(revenue) FILTER (NOT later)::DOUBLE AS revenue_before,
+       SUM(orders) FILTER (later)::BIGINT AS orders_after, SUM(revenue) FILTER (later)::DOUBLE AS revenue_after
+FROM (SELECT region, category, orders, revenue, false AS later FROM raw_transactions
+      UNION ALL SELECT region, category, orders, revenue, true FROM ({_ROWS_AFTER_RELOADS_SQL}))
+GROUP BY region, category"""
+
+RELOAD_BATCHES_SQL = f"""
+WITH asked AS (
+  SELECT day, date_trunc('month', requested_at)::DATE AS month, request_id FROM reload_requests
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY day, month ORDER BY requested_at DESC, request_id DESC) = 1),
+entries AS (
+  SELECT a.month, a.day, COUNT(r.id) AS rows, SUM(r.revenue) AS revenue
+  FROM asked a LEFT JOIN restated_rows r ON r.request_id = a.request_id GROUP BY ALL
+  UNION ALL
+  SELECT DATE '0001-01-01', {SALE_DAY_SQL} AS day, COUNT(*), SUM(revenue) FROM raw_transactions GROUP BY ALL),
+months AS (SELECT DISTINCT month FROM asked),
+held AS (
+  SELECT m.month, e.day, e.rows, e.revenue FROM months m JOIN entries e ON e.month <= m.month
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY m.month, e.day ORDER BY e.month DESC) = 1),
+held_before AS (
+  SELECT m.month, e.day, e.rows FROM months m JOIN entries e ON e.month < m.month
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY m.month, e.day ORDER BY e.month DESC) = 1)
+SELECT m.month AS batch_month,
+       (SELECT COUNT(*) FROM asked a WHERE a.month = m.month)::BIGINT AS days,
+       (SELECT COALESCE(SUM(h.rows), 0) FROM held_before h JOIN asked a USING (month, day)
+        WHERE h.month = m.month)::BIGINT AS rows_removed,
+       (SELECT SUM(e.rows) FROM entries e WHERE e.month = m.month)::BIGINT AS rows_added,
+       (SELECT SUM(h.rows) FROM held h WHERE h.month = m.month)::BIGINT AS table_rows,
+       (SELECT SUM(h.revenue) FROM held h WHERE h.month = m.month)::DOUBLE AS table_revenue
+FROM months m"""
+
+WIDENED_TABLE_SQL = """
+SELECT id, date, region, category, orders::BIGINT AS orders, revenue, channel FROM channel_batches
+UNION ALL
+SELECT id, date, region, category, orders, revenue, NULL::VARCHAR FROM raw_transactions"""
+
+# Of the versions, the three newest and the first, which was restored, are kept.
+TABLE_VERSIONS_SQL = """
+SELECT version, loaded_month, version = 1 AS is_current, kept AS is_kept, CASE WHEN kept THEN n END AS rows
+FROM (SELECT *, version = 1 OR version > COUNT(*) OVER () - 3 AS kept
+      FROM (SELECT ROW_NUMBER() OVER (ORDER BY loaded_month)::INT AS version, loaded_month, n
+            FROM (SELECT date_trunc('month', loaded_at)::DATE AS loaded_month, COUNT(*) AS n
+                  FROM raw_transactions GROUP BY ALL)))"""
+
 REVENUE_TREND_SQL = f"""
 WITH daily AS (
   SELECT region, {SALE_DAY_SQL} AS sale_date, SUM(revenue)::DOUBLE AS revenue

@@ -15,8 +15,12 @@ Two kinds of table are kept:
   appended to and have columns added, and single partitions can be replaced
   with ``INSERT OVERWRITE`` while the rest stay untouched.
 
-Old version folders are left in place for the caller's retention policy; the
-lakehouse never deletes storage.
+Tables partitioned by day whose changes must take effect together are kept by
+``ledgerlake.sources.partitioned``.
+
+Old versions of a replaceable table stay until ``expire_versions`` removes them.
+A lakehouse deletes only folders that it has written itself; what earlier runs
+left behind is up to the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.sources.storage import delete_folder, file_exists, folders_in
+
 _NAME = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
 
 
@@ -45,6 +51,9 @@ def _folder(text: str) -> str:
     return re.sub(r"[^a-z0-9-]", lambda m: f"_{ord(m[0]):x}_", text) or "_"
 
 
+_VERSION_PROPERTY = "ledgerlake.version"
+
+
 def _version_tag() -> str:
     return f"v{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
 
@@ -71,6 +80,7 @@ class Lakehouse:
         self.root = root.rstrip("/")
         self.environment = environment
         self.tag = _clean(tag) if tag else None
+        self._written: set[str] = set()
 
     # ----------------------------------------------------------------- names
     def database(self, namespace: str) -> str:
@@ -116,6 +126,14 @@ class Lakehouse:
         """Read a whole table by its logical name."""
         return self.spark.table(self.qualified(name))
 
+    def new_version(self, name: str) -> str:
+        """A fresh folder for the next version of ``name``, whose namespace is created if it is absent."""
+        namespace, _ = self.split(name)
+        self.create_namespace(namespace)
+        path = f"{self.location(name)}/{_version_tag()}"
+        self._written.add(path)
+        return path
+
     # ------------------------------------------------------ replaceable tables
     def replace(self, df: DataFrame, name: str) -> int:
         """Create or replace ``name`` with the rows and schema of ``df``.
@@ -138,9 +156,7 @@ class Lakehouse:
         are stored, so helper columns can feed a metric without reaching the
         table.  A metric over no rows is 0 rather than NULL.
         """
-        namespace, _ = self.split(name)
-        self.create_namespace(namespace)
-        path = f"{self.location(name)}/{_version_tag()}"
+        path = self.new_version(name)
         observed = Observation(f"written_{uuid.uuid4().hex}")
         wanted = {"rows": F.count(F.lit(1))} | dict(metrics or {})
         watched = df.observe(observed, *[m.alias(k) for k, m in wanted.items()])
@@ -148,10 +164,48 @@ class Lakehouse:
             watched = watched.select(*columns)
         watched.write.mode("errorifexists").parquet(path)
         values = observed.get
+        self.restore_version(name, path.rsplit("/", 1)[-1])
+        return {k: values.get(k) or 0 for k in wanted}
+
+    def versions(self, name: str) -> list[str]:
+        """The complete stored versions of a replaceable table, oldest first."""
+        folders = folders_in(self.spark, self.location(name))
+        return [f.rsplit("/", 1)[-1] for f in folders if file_exists(self.spark, f"{f}/_SUCCESS")]
+
+    def version_in_use(self, name: str) -> str:
+        """The version that ``name`` points to."""
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
+        version = {p["key"]: p["value"] for p in properties}.get(_VERSION_PROPERTY)
+        if version is None:
+            raise ValueError(f"{name} is not a replaceable table")
+        return version
+
+    def read_version(self, name: str, version: str) -> DataFrame:
+        """One version's rows, whichever version the name points to."""
+        return self.spark.read.parquet(f"{self.location(name)}/{version}")
+
+    def restore_version(self, name: str, version: str) -> None:
+        """Point ``name`` at one of its stored versions, as after a bad load."""
+        path = f"{self.location(name)}/{version}"
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM parquet.`{path}`"
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{version}') "
+            f"AS SELECT * FROM parquet.`{path}`"
         )
-        return {k: values.get(k) or 0 for k in wanted}
+
+    def expire_versions(self, name: str, keep: int = 3) -> list[str]:
+        """Delete versions of a replaceable table but the ``keep`` newest and the one in use.
+
+        Returns the deleted versions.  Versions that another lakehouse object
+        wrote stay, as do those of all other tables.
+        """
+        if keep < 0:
+            raise ValueError(f"keep must not be negative, got {keep}")
+        versions, in_use = self.versions(name), self.version_in_use(name)
+        old = [v for v in versions[: max(len(versions) - keep, 0)] if v != in_use]
+        expired = [v for v in old if f"{self.location(name)}/{v}" in self._written]
+        for version in expired:
+            delete_folder(self.spark, f"{self.location(name)}/{version}")
+        return expired
 
     def rewrite(self, name: str, rename: dict[str, str] | None = None, drop: Sequence[str] = ()) -> int:
         """Rename and drop columns by rewriting the table into a new version."""
@@ -163,6 +217,31 @@ class Lakehouse:
         kept = [F.col(c).alias(rename.get(c, c)) for c in current.columns if c not in set(drop)]
         return self.replace(current.select(*kept), name)
 
+    def widen(self, name: str, types: dict[str, str]) -> int:
+        """Give columns wider types, such as ``{"orders": "bigint"}``, by rewriting the table under its name.
+
+        Every stored value must fit the new type exactly; other changes are
+        refused before anything is written.  A rewrite that fails leaves the
+        table as it was.
+        """
+        table = self.table(name)
+        missing = [c for c in types if c not in table.columns]
+        if missing:
+            raise ValueError(f"columns not in {name}: {missing}")
+        wanted = {c: T.DataType.fromDDL(t) for c, t in types.items()}
+        for column, wider in wanted.items():
+            if not _fits(table.schema[column].dataType, wider):
+                raise ValueError(
+                    f"{name}.{column}: not all {table.schema[column].dataType.simpleString()} values fit "
+                    f"{wider.simpleString()}"
+                )
+        widened = table.select(*[F.col(c).cast(wanted[c]).alias(c) if c in wanted else F.col(c) for c in table.columns])
+        if self._is_view(name):
+            self.version_in_use(name)  # raises for views over anything else
+            return self.replace(widened, name)
+        partitions = [c.name for c in self.spark.catalog.listColumns(self.qualified(name)) if c.isPartition]
+        return self.create_table(widened, name, partitions, cluster=bool(partitions))
+
     # ---------------------------------------------------------- managed tables
     def create_table(
         self,
@@ -185,9 +264,7 @@ class Lakehouse:
         Partition overwrites on this table are dynamic: an ``INSERT OVERWRITE``
         replaces only the partitions its rows fall in.
         """
-        namespace, _ = self.split(name)
-        self.create_namespace(namespace)
-        path = f"{self.location(name)}/{_version_tag()}"
+        path = self.new_version(name)
         columns = [c for c in df.columns if c not in set(partition_by)] + list(partition_by)
         ordered = df.select(*columns)
         observed = Observation(f"written_{uuid.uuid4().hex}")
@@ -212,11 +289,15 @@ class Lakehouse:
             self.spark.sql(f"ALTER TABLE {staging} RECOVER PARTITIONS")
         if self._is_view(name):
             self.spark.sql(f"DROP VIEW IF EXISTS {qualified}")
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        self.drop_unless_view(name)
         self.spark.sql(f"ALTER TABLE {staging} RENAME TO {qualified}")
         return written
 
+    def drop_unless_view(self, name: str) -> None:
+        """Free a name that a catalog table holds; its files stay."""
+        if self.exists(name) and not self._is_view(name):
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+
     def _is_view(self, name: str) -> bool:
         namespace, table = self.split(name)
         db = self.database(namespace)
@@ -282,7 +363,7 @@ class Lakehouse:
                 if widened != current[field.name]:
                     raise ValueError(
                         f"{name}.{field.name} is {current[field.name].simpleString()} and cannot hold "
-                        f"{field.dataType.simpleString()} in place; rewrite the table instead"
+                        f"{field.dataType.simpleString()} in place; widen the column first"
                     )
         added = [f for f in df.schema.fields if f.name not in current]
         if added:
@@ -338,6 +419,24 @@ def clustered_by(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 _INTEGRAL_RANK = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4}
+# Decimal digits of each integer type's largest value.
+_INTEGRAL_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
+
+
+def _fits(stored: T.DataType, wider: T.DataType) -> bool:
+    """Whether ``wider`` holds every value of ``stored`` exactly."""
+    rank = _INTEGRAL_RANK.get(type(stored))
+    if stored == wider:
+        return True
+    if isinstance(wider, T.DecimalType):
+        if isinstance(stored, T.DecimalType):
+            return wider.scale >= stored.scale and wider.precision - wider.scale >= stored.precision - stored.scale
+        return bool(rank) and wider.precision - wider.scale >= _INTEGRAL_DIGITS[type(stored)]
+    if isinstance(wider, T.DoubleType):
+        return isinstance(stored, T.FloatType) or (bool(rank) and rank <= 3)
+    if isinstance(wider, T.TimestampNTZType):
+        return isinstance(stored, T.DateType)
+    return bool(rank) and rank < _INTEGRAL_RANK.get(type(wider), 0)
 
 
 def _common_type(table_type: T.DataType, incoming: T.DataType) -> T.DataType:

@@ -40,3 +40,26 @@ def run_root(spark: SparkSession, job: str) -> str:
 def run_tag() -> str:
     """A short tag that keeps one run's catalog names apart from others in the session."""
     return "r" + uuid.uuid4().hex[:10]
+
+
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly in ``path``, without hidden ones, on whatever file system the path names."""
+    files, folder = _file_system(spark, path)
+    found = [status.getPath() for status in files.listStatus(folder) if status.isDirectory()]
+    return sorted(p.toString() for p in found if not p.getName().startswith(("_", ".")))
+
+
+def file_exists(spark: SparkSession, path: str) -> bool:
+    files, file = _file_system(spark, path)
+    return bool(files.exists(file))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder and all it holds.  Only for folders that the calling job has made itself."""
+    files, folder = _file_system(spark, path)
+    files.delete(folder, True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), file

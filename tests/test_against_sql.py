@@ -58,6 +58,10 @@ CASES = [
     (q.revenue_trend, q.REVENUE_TREND_SQL),
     (q.environment_diff, q.ENVIRONMENT_DIFF_SQL),
     (q.run_context, q.RUN_CONTEXT_SQL),
+    (q.widen_column, q.WIDENED_TABLE_SQL),
+    (q.expire_table_versions, q.TABLE_VERSIONS_SQL),
+    (q.reload_batches, q.RELOAD_BATCHES_SQL),
+    (q.summary_refresh, q.SUMMARY_CHANGES_SQL),
 ]
 
 
