@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, exact_search, language, language_model, line_duplicates, mixing, near_duplicates, nearest, passages
+from ledgerlake.llm import (
+    bpe,
+    exact_search,
+    language,
+    language_model,
+    line_duplicates,
+    main_text,
+    manifest,
+    mixing,
+    near_duplicates,
+    nearest,
+    passages,
+    whitening,
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +91,47 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0
     scores = language_model.score_texts(_documents(spark, data_dir).withColumn("learn", ~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return main_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def tamper_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof in a manifest of all, checked against a copy in which a third of the texts is lower-cased."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    leaf = manifest.leaf_digest(columns)
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    tampered = manifest.leaf_digest(columns, text=F.translate("text", capitals, capitals.lower()))
+    third = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 0
+    rows = _documents(spark, data_dir).select(
+        F.col("doc_id").alias("id"), F.col("lang").alias("group"), leaf.alias("leaf"), F.when(third, tampered).alias("tampered")
+    )
+    proved = manifest.prove_rows(rows.select("id", "group", "leaf", F.coalesce("tampered", "leaf").alias("claimed")))
+    return proved.select(
+        F.col("id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.col("proof").alias("proof_sha256"),
+        F.col("folded").alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four leading components of all, each with a variance of one."""
+    x = whitening.grid_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    model = whitening.fit_whitening(x, components=4)
+    n, error = (model.count, model.identity_error) if model else (0, 0.0)
+    return whitening.whiten(x, model).select(
+        "vec_id",
+        "component",
+        F.lit(n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        "explained",
+        F.lit(error).alias("identity_error"),
+    )
