@@ -219,7 +219,8 @@ def prove_rows(rows: DataFrame) -> DataFrame:
     # Text that is never NULL and sorts as the groups do, NULL first.
     tree = F.coalesce(F.concat(F.lit("="), F.col("group")), F.lit("")).alias("tree")
     leaves = rows.select(tree, F.col("leaf").alias("digest"), F.struct("id", "claimed").alias("item"), F.col("id").alias("by_id"))
-    of_groups = build_trees(numbered(leaves, ["by_id", "digest"]).drop("by_id"))
+    # Stored, as sorting looks at its input twice and the leaves take a pass over all texts.
+    of_groups = build_trees(numbered(stored(leaves, "leaves"), ["by_id", "digest"]).drop("by_id"))
     subroots = stored(tree_roots(of_groups), "subroots")
     heads = subroots.select(F.lit("").alias("tree"), "digest", F.col("tree").alias("item"))
     of_all = build_trees(numbered(heads, ["item"]))
