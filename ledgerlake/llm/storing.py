@@ -8,10 +8,24 @@ from pyspark.sql import DataFrame
 
 from ledgerlake.sources.storage import run_root
 
+#: Spark's setting for deleting a query's shuffle files at its end.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet in the session's shared folder and read back."""
+    """``df`` written as Parquet in the session's shared folder and read back.
+
+    The shuffle files of the write go at once: nothing reads them again.
+    """
     spark = df.sparkSession
     path = f"{run_root(spark, 'llm')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
