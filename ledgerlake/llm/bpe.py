@@ -18,8 +18,9 @@ import codecs
 import json
 import re
 import struct
+import sys
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ SPLIT = (
 WORD_STARTS = re.compile(r"(?= \S)")
 #: Runs remembered since the last change of tables, and rows in memory at once.
 _REMEMBERED, _ROWS = 1 << 18, 256
+_KEPT = "_ledgerlake_encoder"
 _DECODED_AT_ONCE = 1 << 14
 
 
@@ -151,10 +153,15 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, WORD_STARTS.split(text)))
 
 
-@lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
-    """The encoder of a process, which keeps its remembered words from one task to the next."""
-    return Encoder(BytePairs(definition))
+    """The encoder of a process, which keeps its remembered words from one task to the next.
+
+    It is kept among the process's modules, as each task gets new copies of this library's functions and globals.
+    """
+    kept = sys.modules.setdefault(_KEPT, ModuleType(_KEPT))
+    if getattr(kept, "definition", None) != definition:
+        kept.definition, kept.encoder = definition, Encoder(BytePairs(definition))
+    return kept.encoder
 
 
 def decode(packed: bytes, texts: dict[int, bytes]) -> str:

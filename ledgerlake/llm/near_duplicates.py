@@ -69,9 +69,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     members = texts.join(groups, "id", "left").select("content", F.coalesce("component", "id").alias("component_id"))
     # A document whose id repeats belongs to one component, the smallest of its rows'.
-    result = signatures.join(members, "content", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    result = signatures.join(members, "content", "left").select("doc_id", "n_shingles", component.alias("component_id"))
     return result.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 

@@ -7,10 +7,13 @@ import itertools
 import math
 import os
 import random
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from ledgerlake.llm import bpe, chat, exact_search, language, language_model, line_duplicates, mixing
@@ -80,6 +83,24 @@ def test_near_duplicates(documents, texts):
     assert near.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_near_duplicates_without_an_id_stay_alone(spark):
+    text = " ".join(_words(50, 9))
+    rows = spark.createDataFrame([(4, text), (None, text), (6, text), (None, None)], "doc_id long, text string")
+    got = sorted((tuple(r) for r in near.near_duplicates(rows).collect()), key=repr)
+    assert got == [(4, 46, 4, True), (6, 46, 4, False), (None, 0, None, True), (None, 46, None, True)]
+
+
+def test_encoding_needs_no_library_on_executors():
+    """What a task unpickles works in a process that cannot import the library."""
+    code = (
+        "import pickle, sys; encoder, definition = pickle.load(sys.stdin.buffer); ids = encoder(definition).encode('Hello there'); "
+        "assert encoder(definition) is encoder(definition) and 'ledgerlake' not in sys.modules; print(ids.hex())"
+    )
+    task = cloudpickle.dumps((bpe.shared_encoder, vocabulary()))
+    done = subprocess.run([sys.executable, "-I", "-c", code], input=task, capture_output=True, cwd="/")
+    assert done.stdout.decode().strip() == bpe.shared_encoder(vocabulary()).encode("Hello there").hex(), done.stderr.decode()
+
+
 def test_superminhash_estimates_similarity():
     draw = np.random.default_rng(1)
     values = draw.integers(0, 2**63, 3000).astype(np.uint64)
