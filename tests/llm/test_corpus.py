@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlake.llm import bpe, chat, exact_search, language, language_model, line_duplicates, mixing
@@ -136,6 +137,26 @@ def test_short_lines_are_compared_by_characters(spark):
     assert sum(got[1000 + i] for i in range(60)) >= 50
 
 
+def test_edits_of_lines_are_those_of_their_characters(spark):
+    """For lines that share words, the verdict is that of the edit distance over whole lines."""
+    draw, rows = random.Random(5), []
+    for _ in range(3000):
+        line = [draw.choice(["a", "the", "house", "of", "stone", "hill", "x1"]) for _ in range(draw.randrange(1, 14))]
+        other = list(line)
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(other) + 1)
+            other[at : at + draw.randrange(2)] = [draw.choice(["the", "horse", "cat", "stones"])] * draw.randrange(2)
+        rows.append((" ".join(line), " ".join(other or ["a"])))
+    given = spark.createDataFrame(rows, "line_a string, line_b string")
+    limit = "CAST(floor(0.2 * greatest(length(line_a), length(line_b))) AS int)"
+    common = "3 * size(array_intersect(split(line_a, ' '), split(line_b, ' '))) >= size(array_distinct(split(line_a, ' ')))"
+    few = "least(size(split(line_a, ' ')), size(split(line_b, ' '))) <= 8"
+    whole = f"levenshtein(line_a, line_b) <= {limit} AND ({few} OR {common})"
+    got = given.select("*", line_duplicates._edits_within(0.8).alias("got"), F.expr(whole).alias("whole")).collect()
+    assert 500 < sum(r.got for r in got) < 2500
+    assert [r for r in got if r.got != r.whole] == []
+
+
 def test_lines_with_many_changed_words(spark):
     """Of lines with a twentieth, a tenth and a fifth of their words replaced, nearly all go."""
     rows, kinds = [], [(length, share) for length in (40, 200) for share in (20, 10, 5)]
