@@ -6,7 +6,9 @@ a partial aggregate in every task instead of sorting all rows by key and time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import sale_day
@@ -125,3 +127,29 @@ def table_diff(production: DataFrame, development: DataFrame) -> DataFrame:
         F.sum("__developed").cast("bigint").alias("development_rows"),
     )
     return counts.where("production_rows <> development_rows")
+
+
+HISTORY_VALUES = ["date", "region", "category", "orders", "revenue"]
+
+
+def version_history(deliveries: DataFrame, arrival: str = "arrived_at", values: Sequence[str] = HISTORY_VALUES) -> DataFrame:
+    """Every version of each id with the time in which it held: ``id, version, values, valid_from, valid_to``.
+
+    A delivery that repeats the values in force makes no version.  Of several
+    deliveries at one moment the greatest counts, by orders, revenue, region,
+    category and date.  They are put together before the shuffle, so repeats
+    cost little.
+    """
+    rank = [c for c in ("orders", "revenue", "region", "category", "date") if c in values]
+    rank += [c for c in values if c not in rank]
+    moments = deliveries.groupBy("id", F.col(arrival).alias("valid_from")).agg(F.max(F.struct(*rank)).alias("held"))
+    in_order = Window.partitionBy("id").orderBy("valid_from")
+    first = F.row_number().over(in_order) == 1
+    changed = moments.withColumn("new", first | ~F.col("held").eqNullSafe(F.lag("held").over(in_order))).where("new")
+    return changed.select(
+        "id",
+        F.row_number().over(in_order).alias("version"),
+        *[F.col(f"held.{c}").alias(c) for c in values],
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+    )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,13 +104,43 @@ def widen_column(
     return lake.table(name).select(*BATCH_COLUMNS)
 
 
+def arrivals_by_month(rows: DataFrame, arrival: str) -> Iterator[tuple[date, DataFrame]]:
+    """Each calendar month in which rows arrived, oldest first, with its rows."""
+    month = F.trunc(F.to_date(arrival), "month").alias("month")
+    for row in rows.select(month).distinct().orderBy("month").collect():
+        start = row["month"]
+        end = date(start.year + start.month // 12, start.month % 12 + 1, 1)
+        yield start, arrived_between(rows, start, end, arrival)
+
+
 def replace_by_month(lake: Lakehouse, rows: DataFrame, arrival: str, name: str) -> dict[date, str]:
     """Replace ``name`` by each calendar month's arrivals in turn, oldest first; returns the version of each month."""
-    month = F.trunc(F.to_date(arrival), "month").alias("month")
-    months = [r["month"] for r in rows.select(month).distinct().orderBy("month").collect()]
     made = {}
-    for start in months:
-        end = date(start.year + start.month // 12, start.month % 12 + 1, 1)
-        lake.replace(arrived_between(rows, start, end, arrival), name)
-        made[start] = lake.version_in_use(name)
+    for month, arrived in arrivals_by_month(rows, arrival):
+        lake.replace(arrived, name)
+        made[month] = lake.version_in_use(name)
     return made
+
+
+def compact_table(lake: Lakehouse, raw: DataFrame, rows_per_file: int, name: str = "sales.raw_by_day") -> DataFrame:
+    """Append each month's arrivals to a table by sale day, then merge the small files that this leaves.
+
+    One row per day: what it holds afterwards, and its number of files before and after.
+    """
+    rows = with_sale_day(raw).select(*DAY_TABLE_COLUMNS)
+    lake.ensure_table(rows.schema, name, partition_by=["day"])
+    for _, arrived in arrivals_by_month(raw, "loaded_at"):
+        lake.append_evolving(with_sale_day(arrived).select(*DAY_TABLE_COLUMNS), name)
+    count = F.count(F.lit(1))
+    # Stored, as the old files are no longer the table's after the merge.
+    lake.replace(lake.files_by_partition(name, "day").groupBy("day").agg(count.alias("files_before")), f"{name}_files")
+    lake.compact(name, "day", rows_per_file)
+    after = lake.files_by_partition(name, "day").groupBy("day").agg(count.alias("files_after"))
+    held = lake.table(name).groupBy("day").agg(
+        count.alias("rows"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    # NULL is a day of its own, which a plain join would lose.
+    parts = [held, lake.table(f"{name}_files"), after]
+    columns = ["rows", "orders", "revenue", "files_before", "files_after"]
+    together = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+    return together.groupBy("day").agg(*[F.max(c).alias(c) for c in columns])

@@ -12,6 +12,7 @@ below and can be overridden by keyword.
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ledgerlake.functions.dates import day_text, iso_timestamp_text, previous_da
 from ledgerlake.functions.numbers import as_double, as_long, divide_round, null_to_zero, round_half_even_exact
 from ledgerlake.functions.records import record_json
 from ledgerlake.functions.text import as_of_label, as_of_subtitle, money_text, qualified_name
-from ledgerlake.operators import keys, ordering, summary, validation, versions, windows
+from ledgerlake.operators import keys, ordering, profile, summary, validation, versions, windows
 from ledgerlake.plans import charts, consolidation, history, jobs, loads, reloads
 from ledgerlake.sources import feed as feed_source
 from ledgerlake.sources.lakehouse import Lakehouse
@@ -43,6 +44,7 @@ DEFAULT_REPO_ID = "sales-reporting"
 DEFAULT_ENVIRONMENT = "development"
 # Days replayed by the incremental extract, out of order and with a repeat.
 DEFAULT_INCREMENTAL_DAYS = (date(2024, 3, 2), date(2024, 3, 1), date(2024, 3, 2), date(2024, 3, 5))
+SOURCE_TABLES = (RAW_TRANSACTIONS, TRANSACTION_FEED, CHANNEL_BATCHES, RELOAD_REQUESTS, RESTATED_ROWS)
 RAW_NAME = f"{jobs.SALES}.{jobs.RAW_TABLE}"
 
 
@@ -566,6 +568,20 @@ def expire_table_versions(spark: SparkSession, data_dir: str, keep: int = 3) ->
 _VERSION_SCHEMA = "version int, loaded_month date, is_current boolean, is_kept boolean, rows bigint"
 
 
+def compact_table(spark: SparkSession, data_dir: str, rows_per_file: int = 5_000_000) -> DataFrame:
+    """What merging the small files of monthly appends does to each day of the table."""
+    return loads.compact_table(_lake(spark, "compact_table"), _raw(spark, data_dir), rows_per_file)
+
+
+def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each transaction and when it held, stored as a table."""
+    lake, columns = _lake(spark, "transaction_history"), ["id", *versions.HISTORY_VALUES]
+    raw = _raw(spark, data_dir).select(*columns, F.col("loaded_at").alias("arrived_at"))
+    batches = read_table(spark, data_dir, CHANNEL_BATCHES).select(*columns, F.col("batch_loaded_at").alias("arrived_at"))
+    lake.replace(versions.version_history(raw.unionByName(batches)), "sales.transaction_history")
+    return lake.table("sales.transaction_history")
+
+
 def reload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month's batch of day reloads did to the table."""
     requests, restated = (read_table(spark, data_dir, t) for t in (RELOAD_REQUESTS, RESTATED_ROWS))
@@ -760,6 +776,12 @@ def reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def table_profile(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = SOURCE_TABLES) -> DataFrame:
+    """Gaps, distinct values, commonest values and extremes of every column of some tables."""
+    profiles = [profile.table_profile(read_table(spark, data_dir, t), t) for t in tables]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def canonical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region and category summary with spelling variants of a key merged into one row."""
     return keys.canonical_summary(summary.grouped_sums(_raw(spark, data_dir)))
@@ -965,6 +987,57 @@ SELECT m.month AS batch_month,
        (SELECT SUM(h.revenue) FROM held h WHERE h.month = m.month)::DOUBLE AS table_revenue
 FROM months m"""
 
+# Days of up to five million rows are one file each after the merge, and one for each month of arrivals before.
+COMPACTED_DAYS_SQL = f"""
+SELECT day, COUNT(*)::BIGINT AS rows, SUM(orders)::BIGINT AS orders, SUM(revenue)::DOUBLE AS revenue,
+       COUNT(DISTINCT month)::BIGINT AS files_before, 1::BIGINT AS files_after
+FROM (SELECT {SALE_DAY_SQL} AS day, date_trunc('month', loaded_at) AS month, orders, revenue FROM raw_transactions)
+GROUP BY day"""
+
+TRANSACTION_HISTORY_SQL = """
+WITH deliveries AS (
+  SELECT id, date, region, category, orders, revenue, loaded_at AS moment FROM raw_transactions
+  UNION ALL SELECT id, date, region, category, orders, revenue, batch_loaded_at FROM channel_batches),
+moments AS (
+  SELECT * FROM deliveries QUALIFY ROW_NUMBER() OVER (PARTITION BY id, moment ORDER BY orders DESC NULLS LAST,
+    revenue DESC NULLS LAST, encode(region) DESC NULLS LAST, encode(category) DESC NULLS LAST, encode(date) DESC NULLS LAST) = 1),
+changes AS (
+  SELECT *, ROW_NUMBER() OVER w = 1 OR (date, region, category, orders, revenue) IS DISTINCT FROM
+            (LAG(date) OVER w, LAG(region) OVER w, LAG(category) OVER w, LAG(orders) OVER w, LAG(revenue) OVER w) AS new
+  FROM moments WINDOW w AS (PARTITION BY id ORDER BY moment))
+SELECT id, (ROW_NUMBER() OVER w)::INT AS version, date, region, category, orders, revenue, moment AS valid_from,
+       LEAD(moment) OVER w AS valid_to
+FROM changes WHERE new WINDOW w AS (PARTITION BY id ORDER BY moment)"""
+
+
+def _profile_sql(table: str, columns: dict[str, str]) -> str:
+    """The profile of one table, whose columns are each a number, a text or a time."""
+    rows = []
+    for name, kind in columns.items():
+        number = (f"MIN({name})::DOUBLE", f"MAX({name})::DOUBLE") if kind == "number" else ("NULL::DOUBLE",) * 2
+        length = (f"MIN(length({name}))::BIGINT", f"MAX(length({name}))::BIGINT") if kind == "text" else ("NULL::BIGINT",) * 2
+        time = (f"MIN({name})::TIMESTAMP", f"MAX({name})::TIMESTAMP") if kind == "time" else ("NULL::TIMESTAMP",) * 2
+        most = f"SELECT MAX(n) FROM (SELECT COUNT(*) AS n FROM {table} WHERE {name} IS NOT NULL GROUP BY {name})"
+        rows.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, COUNT(*)::BIGINT AS rows, "
+            f"(COUNT(*) - COUNT({name}))::BIGINT AS nulls, COUNT(DISTINCT {name})::BIGINT AS distinct_values, "
+            f"COALESCE(({most}), 0)::BIGINT AS top_rows, {number[0]} AS min_number, {number[1]} AS max_number, "
+            f"{length[0]} AS min_length, {length[1]} AS max_length, {time[0]} AS earliest, {time[1]} AS latest FROM {table}"
+        )
+    return " UNION ALL ".join(rows)
+
+
+_SALE = {"id": "number", "date": "text", "region": "text", "category": "text", "orders": "number", "revenue": "number"}
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    [
+        _profile_sql(RAW_TRANSACTIONS, _SALE | {"loaded_at": "time"}),
+        _profile_sql(TRANSACTION_FEED, {"feed_offset": "number", "received_at": "time", "source": "text", "payload": "text"}),
+        _profile_sql(CHANNEL_BATCHES, _SALE | {"batch_id": "number", "channel": "text", "batch_loaded_at": "time"}),
+        _profile_sql(RELOAD_REQUESTS, {"request_id": "number", "day": "time", "requested_at": "time", "reason": "text"}),
+        _profile_sql(RESTATED_ROWS, _SALE | {"request_id": "number"}),
+    ]
+)
+
 WIDENED_TABLE_SQL = """
 SELECT id, date, region, category, orders::BIGINT AS orders, revenue, channel FROM channel_batches
 UNION ALL

@@ -30,7 +30,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -293,6 +293,36 @@ class Lakehouse:
         self.spark.sql(f"ALTER TABLE {staging} RENAME TO {qualified}")
         return written
 
+    def files_by_partition(self, name: str, partition: str) -> DataFrame:
+        """``partition, file, rows``: the data files of a managed table that hold rows; no column is read."""
+        return self.table(name).groupBy(partition, F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+
+    def compact(self, name: str, partition: str, rows_per_file: int = 5_000_000) -> bool:
+        """Put the rows of each partition of a managed table into as few files as ``rows_per_file`` allows.
+
+        Rows, columns and types stay as they are.  The new files take over once
+        they are complete, so a failure leaves the old ones in use.  Returns
+        whether there was anything to do.
+        """
+        files = self.files_by_partition(name, partition)
+        wanted = F.ceil(F.sum("rows") / rows_per_file).cast("bigint")
+        sizes = files.groupBy(partition).agg(F.count(F.lit(1)).alias("files"), wanted.alias("wanted"))
+        # A row for each partition value, numbered through so that each new file is one task's.
+        plan = sizes.select("*", (F.sum("wanted").over(Window.orderBy(partition)) - F.col("wanted")).alias("first_file"))
+        total, changes = plan.agg(F.sum("wanted"), F.sum((F.col("files") != F.col("wanted")).cast("int"))).first()
+        if not changes:
+            return False
+        earlier = Window.partitionBy(partition).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+        starts = files.withColumn("start", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+        same = starts[partition].eqNullSafe(plan[partition])
+        starts = starts.join(plan, same).select(starts["file"].alias("__file"), "start", "first_file")
+        table = self.table(name)
+        placed = table.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+        target = F.col("first_file") + F.floor((F.col("start") + F.col("__row")) / rows_per_file)
+        dealt = placed.join(starts, "__file").repartitionById(total, target.cast("int"))
+        self.create_table(dealt.select(*table.columns), name, [partition])
+        return True
+
     def drop_unless_view(self, name: str) -> None:
         """Free a name that a catalog table holds; its files stay."""
         if self.exists(name) and not self._is_view(name):

@@ -60,6 +60,8 @@ CASES = [
     (q.run_context, q.RUN_CONTEXT_SQL),
     (q.widen_column, q.WIDENED_TABLE_SQL),
     (q.expire_table_versions, q.TABLE_VERSIONS_SQL),
+    (q.transaction_history, q.TRANSACTION_HISTORY_SQL),
+    (q.table_profile, q.TABLE_PROFILE_SQL),
     (q.reload_batches, q.RELOAD_BATCHES_SQL),
     (q.summary_refresh, q.SUMMARY_CHANGES_SQL),
 ]

@@ -12,7 +12,7 @@ from ledgerlake.plans import loads, reloads
 from ledgerlake.sources.lakehouse import Lakehouse
 from ledgerlake.sources.partitioned import PartitionedTable
 from ledgerlake.sources.tables import RAW_TRANSACTIONS, RELOAD_REQUESTS, RESTATED_ROWS, read_table
-from tests.compare import duckdb_rows
+from tests.compare import assert_same_rows, duckdb_rows
 
 RAW = "id bigint, date string, region string, category string, orders bigint, revenue double"
 REQUESTS = "request_id bigint, day date, requested_at timestamp_ntz, reason string"
@@ -250,3 +250,29 @@ def test_distinct_ids_are_within_five_percent(spark, folder, request):
     assert len(every) == len(months) * (len(months) + 1) // 2
     for r in every:
         assert abs(r.distinct_ids - exact(r.first_day, r.last_day)) <= 0.05 * exact(r.first_day, r.last_day), r
+
+
+# ------------------------------------------------------------------ small files
+def test_merging_small_files_keeps_rows(spark, lake):
+    rows = [(n, "n", "t", n, n / 2, None if n % 5 == 4 else date(2024, 1, 1 + n % 5)) for n in range(60)]
+    schema = "id bigint, region string, category string, orders bigint, revenue double, day date"
+    given = spark.createDataFrame(rows, schema).coalesce(1)
+    lake.ensure_table(given.schema, "sales.days", partition_by=["day"])
+    for part in range(4):
+        lake.append_evolving(given.where(F.col("id") % 4 == part), "sales.days")
+
+    def files():
+        return {r.day: r["count"] for r in lake.files_by_partition("sales.days", "day").groupBy("day").count().collect()}
+
+    before = lake.table("sales.days")
+    types, stored = before.dtypes, _sorted(before)
+    assert min(files().values()) > 1
+    for per_file in (1, 5, 7, 12):
+        assert lake.compact("sales.days", "day", per_file)
+        assert set(files().values()) == {-(-12 // per_file)} and len(files()) == 5
+        assert not lake.compact("sales.days", "day", per_file)
+        assert lake.table("sales.days").dtypes == types and _sorted(lake.table("sales.days")) == stored
+
+
+def test_monthly_appends_are_merged_by_day(spark, odd):
+    assert_same_rows(q.compact_table(spark, odd), odd, q.COMPACTED_DAYS_SQL)
