@@ -1,11 +1,15 @@
 """Conversations as training texts: windows of whole turns under a token budget, with a loss mask.
 
-A prefix sum of the turns' tokens places each turn on a line that is cut every
-``budget`` tokens.  Turns between the same cuts form a window, and a turn
-across a cut is a window of its own, so only a single turn longer than the
-budget makes a longer one.  Each window opens with the conversation's system
-turn and the last turns before it, up to ``history`` tokens; those repeats are
-left out of the loss mask, which covers each assistant text once.
+A prefix sum of the turns' tokens places each turn on a line with regular cuts.
+Turns between the same cuts form a window, and a turn across a cut is a window
+of its own.  Each window opens with the conversation's first system turn, if
+that came earlier, and the last turns before it, up to ``history`` tokens; those
+repeats are left out of the loss mask, which covers each assistant text once.
+
+The cuts are as far apart as the system turn and the history leave room in the
+budget; the history reserves at most half of what the system turn leaves, and
+is shorter where a window's own turns take more.  So a window exceeds the budget
+only if it holds a single turn that does not fit beside the system turn.
 
 Turns are written ``<|im_start|>role``, line feed, text, ``<|im_end|>``, line
 feed.  In texts, a backslash after the first character disarms the strings
@@ -45,6 +49,8 @@ def format_conversations(conversations: DataFrame, budget: int = 2048, history:
     repeated rows are turns of their own.  NULL roles and texts are written as
     empty.  Rows with a NULL ``conv_id`` form one conversation.  Other columns
     are ignored.
+
+    A turn counts as a token for every four bytes of its text, and five more.
     """
     turns = conversations.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
@@ -60,28 +66,32 @@ def format_conversations(conversations: DataFrame, budget: int = 2048, history:
         (F.ceil(F.octet_length("text") / 4) + _MARKS).alias("tokens"),
     )
     order = Window.partitionBy("conv_id").orderBy("number")
-    placed = turns.withColumn(
-        "end", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("start", F.expr("end - tokens"))
-    turn = F.struct("number", "head", "body", "answer")
+    placed = turns.withColumn("end", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    placed = placed.withColumn("start", F.expr("end - tokens"))
+    turn = F.struct("number", "head", "body", "answer", "start", "end")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     recent = Window.partitionBy("conv_id").orderBy("start").rangeBetween(-history, -1)
     placed = placed.select(
         "conv_id",
         turn.alias("own"),
-        F.floor(F.col("start") / budget).alias("low"),
-        F.floor((F.col("end") - 1) / budget).alias("high"),
         F.collect_list(turn).over(recent).alias("before"),
-        F.first(F.when(F.col("rule"), turn)).over(order).alias("system"),
+        F.first(F.when(F.col("rule"), turn), ignorenulls=True).over(whole).alias("system"),
     )
-    windows = placed.groupBy("conv_id", "low", "high").agg(
+    rule = F.coalesce(F.expr("system.end - system.start"), F.lit(0))
+    room = F.greatest(budget - rule - history, F.ceil((budget - rule) / 2), F.lit(1))
+    windows = placed.groupBy(
+        "conv_id", F.floor(F.col("own.start") / room).alias("low"), F.floor((F.col("own.end") - 1) / room).alias("high")
+    ).agg(
         F.array_sort(F.collect_list("own")).alias("own"),
         F.min_by("before", "own.number").alias("before"),
         F.first("system").alias("system"),
     )
-    first = F.col("own")[0]["number"]
+    first, begin = F.col("own")[0]["number"], F.col("own")[0]["start"]
+    ruled = F.col("system.number") < first
+    left = budget - (F.element_at("own", -1)["end"] - begin) - F.when(ruled, rule).otherwise(0)
     repeats = F.concat(
-        F.when(F.col("system.number") < first, F.array("system")).otherwise(F.array()),
-        F.filter("before", lambda t: ~t["number"].eqNullSafe(F.col("system.number"))),
+        F.when(ruled, F.array("system")).otherwise(F.array()),
+        F.filter("before", lambda t: (t["start"] >= begin - left) & ~t["number"].eqNullSafe(F.col("system.number"))),
     )
     every = F.concat(repeats, "own")
     end = "<|im_end|>\n"

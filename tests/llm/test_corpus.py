@@ -284,6 +284,37 @@ def test_chats_read_back(spark):
     assert all(r.formatted.startswith("<|im_start|>system") for r in windows.where("conv_id = 1").collect())
 
 
+@pytest.mark.parametrize(("budget", "history"), [(60, 0), (100, 90), (200, 50), (300, 400), (2048, 512)])
+def test_chat_windows_keep_their_budget(spark, budget, history):
+    """Only a turn that does not fit beside the system turn exceeds it; digests equal those of the turns given."""
+    # Made-up turns; the system turn of conversation 2 comes late, that of 3 fills most budgets, and 4 has none.
+    draw, roles = random.Random(budget), ["user", "assistant"]
+    rows = [(c, t, roles[t % 2], "x" * draw.choice([0, 9, 80, 300, 700])) for c in (1, 2, 3, 4) for t in range(40)]
+    for conv, turn, size in ((1, 0, 30), (2, 7, 40), (3, 0, 500)):
+        rows[(conv - 1) * 40 + turn] = (conv, turn, "system", "r" * size)
+    given = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.format_conversations(given, budget=budget, history=history).cache()
+    late, repeated = 0, 0
+    for w in windows.collect():
+        tokens = [-(-t.length // 4) + 5 for t in w.turns]
+        system = w.conv_id in (1, 3) or w.conv_id == 2 and w.window > 8
+        assert sum(tokens) <= budget or len(tokens) <= 1 + system
+        numbers = [t.number for t in w.turns]
+        assert numbers[system:] == sorted(set(numbers) - set(numbers[:system]))  # the system turn comes first
+        if w.conv_id == 2 and w.window > 8:
+            assert w.turns[0].number == 8 and w.turns[0].repeated
+            late += 1
+        repeated += sum(t.repeated for t in w.turns)
+    assert late and repeated
+    got = {r.conv_id: r for r in chat.conversation_digests(windows).collect()}
+    for conv in (1, 2, 3, 4):
+        turns = [r[2:] for r in rows if r[0] == conv]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in ("".join(f"{r}\n{t}\n" for r, t in turns), loss)]
+        assert (got[conv].n_turns, got[conv].loss_chars) == (40, len(loss))
+        assert [got[conv].turns_sha256, got[conv].loss_sha256] == digests
+
+
 def test_languages(spark):
     letters = {"aa": "abcde", "bb": "defgh", "cc": "ghijk"}
     draw = random.Random(4)
