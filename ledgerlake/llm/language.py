@@ -11,6 +11,7 @@ of its presence vectors with that matrix.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -53,27 +54,23 @@ class LanguageModel:
         self.languages, self.weights = languages, weights
 
     @classmethod
-    def fit(cls, texts: list[str], languages: list[str], landmarks: int, ridge: float) -> LanguageModel:
-        """Learn from labelled texts; every ``len(texts) / landmarks``-th one is a landmark."""
+    def fit(cls, held: np.ndarray, languages: list[str], landmarks: int, ridge: float) -> LanguageModel:
+        """Learn from labelled texts, each a row of ``held`` with a bit for each bin; evenly spaced ones are landmarks."""
         names = sorted(set(languages))
         if not names:
             return cls([], np.zeros((_BINS, 0), np.float32))
-        presence = Presence()
-        held = [presence.of(text) for text in texts]
-        chosen = np.unique(np.linspace(0, len(texts) - 1, landmarks).astype(int))
+        norms = np.sqrt(np.maximum(1, [np.bitwise_count(bits).sum() for bits in held])).astype(np.float32)
+        texts = np.arange(len(held))
+        chosen = np.unique(np.linspace(0, len(held) - 1, landmarks).astype(int))
 
-        def vectors(of: Iterable[int], start: int) -> np.ndarray:
+        def vectors(of: np.ndarray, start: int) -> np.ndarray:
             """The texts' unit vectors of presence in the bins from ``start`` on, ``_SLICE`` of them."""
-            rows = np.zeros((len(of), _SLICE), np.float32)
-            for row, i in zip(rows, of):
-                first, last = np.searchsorted(held[i], (start, start + _SLICE))
-                row[held[i][first:last] - start] = 1 / np.sqrt(max(1, len(held[i])))
-            return rows
+            return np.unpackbits(held[of, start // 8 : (start + _SLICE) // 8], axis=1) / norms[of, None]
 
         # Slices of the bins, summed up, keep the vectors of all texts out of memory.
         between = np.zeros((len(texts), len(chosen)))
         for start in range(0, _BINS, _SLICE):
-            part = vectors(range(len(texts)), start)
+            part = vectors(texts, start)
             between += part @ part[chosen].T
         wanted = np.array([[language == name for name in names] for language in languages], float)
         # The ridge penalises the functions' norm in the kernel's own space.
@@ -99,18 +96,37 @@ def fit_languages(
     """Learn from at most ``texts_per_language`` texts, seeded by id, of each language of ``labelled(doc_id, text, lang)``.
 
     Rows without a language or a text teach nothing.  Without any other rows
-    the model knows no language.
+    the model knows no language.  Equal rows teach once, but each takes a place.
+
+    The rows are chosen by id and hash alone.  Only the chosen texts are then
+    read, and of each, whatever its length, the driver gets a bit for each bin.
     """
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(seed)), "text")
-    sample = (
-        labelled.select("doc_id", "text", "lang")
-        .where("lang IS NOT NULL AND text IS NOT NULL")
-        .withColumn("place", F.row_number().over(drawn))
-        .where(F.col("place") <= texts_per_language)
-        .orderBy("place", "lang")
-        .collect()
-    )
-    return LanguageModel.fit([r.text for r in sample], [r.lang for r in sample], landmarks, ridge)
+    rows = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
+    rows = rows.select("lang", F.xxhash64("doc_id", F.lit(seed)).alias("draw"), F.xxhash64("text").alias("content"), "text")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "content"))
+    chosen = rows.drop("text").withColumn("place", place).where(F.col("place") <= texts_per_language)
+    chosen = chosen.groupBy("lang", "draw", "content").agg(F.min("place").alias("place"))
+    # At most texts_per_language short rows for each language, so the texts stay where they are.
+    texts = rows.join(F.broadcast(chosen), ["lang", "draw", "content"]).select("lang", "place", "text")
+    texts = texts.dropDuplicates(["lang", "place"])
+
+    def present(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        presence = Presence()
+        for batch in batches:
+            bits = []
+            for text in batch["text"].to_pylist():
+                held = np.zeros(_BINS, bool)
+                held[presence.of(text)] = True
+                bits.append(zlib.compress(np.packbits(held).tobytes(), 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch["lang"], batch["place"], pa.array(bits, pa.binary())], ["lang", "place", "bits"]
+            )
+
+    sample = texts.mapInArrow(present, "lang string, place int, bits binary").orderBy("place", "lang").collect()
+    held = np.zeros((len(sample), _BINS // 8), np.uint8)
+    for row, r in zip(held, sample, strict=True):
+        row[:] = np.frombuffer(zlib.decompress(r.bits), np.uint8)
+    return LanguageModel.fit(held, [r.lang for r in sample], landmarks, ridge)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -325,10 +325,27 @@ def test_languages(spark):
     found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(given, model).collect()}
     assert found[900] == found[901] == ("und", 0.0)
     assert np.mean([found[i][0] == lang for i, _, lang in rows[:120]]) > 0.95
+    copies = given.where("doc_id % 4 <> 2").union(given.where("doc_id = 1").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(50)))).drop("n"))
+    again = language.fit_languages(copies, texts_per_language=1000)
+    assert again.languages == model.languages and np.allclose(again.weights, model.weights, atol=1e-3)
     nothing = language.fit_languages(given.limit(0))
     assert {r.lang_pred for r in language.identify_languages(given, nothing).collect()} == {"und"}
 
 
+def test_language_weights_equal_kernel_ridge_regression(spark):
+    """With every text a landmark, scores are those of kernel ridge regression over the n-grams that texts share."""
+    draw, letters = random.Random(8), {"aa": "abcde", "bb": "defgh"}
+    rows = [(i, "".join(draw.choice(letters[lang]) for _ in range(60)), lang) for i, lang in enumerate([*letters] * 12)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), landmarks=24)
+    grams = [{t[i : i + n] for n in (1, 2, 3, 4) for i in range(len(t) - n + 1)} for _, t, _ in rows]
+    kernel = np.array([[len(a & b) / math.sqrt(len(a) * len(b)) for b in grams] for a in grams])
+    wanted = np.array([[lang == name for name in letters] for _, _, lang in rows], float)
+    scores = kernel @ np.linalg.solve(kernel + 0.1 * np.eye(len(rows)), wanted)
+    names, best = model.predict([t for _, t, _ in rows])
+    assert names == [[*letters][i] for i in scores.argmax(axis=1)]
+    assert np.allclose(best, np.clip(scores.max(axis=1), 0, 1), atol=0.01)
+
+
 def test_vector_searches(spark):
     draw = np.random.default_rng(2)
     rows = [(i, draw.standard_normal(24).tolist()) for i in range(1500)]
