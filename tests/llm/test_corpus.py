@@ -10,6 +10,7 @@ import random
 import subprocess
 import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -22,6 +23,7 @@ from ledgerlake.llm import near_duplicates as near
 from ledgerlake.llm import nearest, passages
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.queries import vocabulary
+from ledgerlake.sources.storage import shared_root
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, component_id string, size string"
 
@@ -187,6 +189,15 @@ def test_lines(spark):
     }
 
 
+def test_comparing_lines_leaves_only_the_removed_places_on_disk(spark):
+    tables = Path(shared_root(spark), "ledgerlake", "llm")
+    before = set(tables.glob("*/*"))
+    rows = [(i, " ".join(_words(20, 40 + i // 2)) + " end" * (i % 2)) for i in range(20)]
+    got = line_duplicates.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [path.name.split("-")[0] for path in set(tables.glob("*/*")) - before] == ["removed"]
+    assert {r.doc_id for r in got.collect() if r.n_removed} == set(range(1, 20, 2))
+
+
 def test_apportionment_gives_the_highest_quotients():
     draw = random.Random(3)
     for _ in range(200):
