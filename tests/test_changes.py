@@ -274,5 +274,18 @@ def test_merging_small_files_keeps_rows(spark, lake):
         assert lake.table("sales.days").dtypes == types and _sorted(lake.table("sales.days")) == stored
 
 
+def test_merging_files_does_not_sort_their_rows(spark, lake, monkeypatch):
+    """A task that sorted its rows would hold a whole file of them."""
+    lake.ensure_table(spark.range(1).selectExpr("id", "id AS day").schema, "sales.days", partition_by=["day"])
+    for _ in range(2):
+        lake.append_evolving(spark.range(6).selectExpr("id", "id % 2 AS day"), "sales.days")
+    seen, create, setting = [], lake.create_table, "spark.sql.maxConcurrentOutputFileWriters"
+    monkeypatch.setattr(lake, "create_table", lambda *given: (seen.append(spark.conf.get(setting)), create(*given))[1])
+    before = spark.conf.get(setting)
+    assert lake.compact("sales.days", "day")
+    assert seen == ["1"] and spark.conf.get(setting) == before
+    assert sorted(r.id for r in lake.table("sales.days").collect()) == sorted([*range(6)] * 2)
+
+
 def test_monthly_appends_are_merged_by_day(spark, odd):
     assert_same_rows(q.compact_table(spark, odd), odd, q.COMPACTED_DAYS_SQL)
