@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Texts up to this length are counted as they are, longer ones by their digest.
-_SHORT_TEXT = 64
+# Texts of up to so many bytes are counted as they are, longer ones by their digest.
+_SHORT_TEXT = 32
 _MEASURES = {
     "min_number": "double",
     "max_number": "double",
@@ -24,8 +26,8 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     Columns: ``table_name, column_name, rows, nulls, distinct_values`` (not
     NULL), ``top_rows`` (those with the commonest value), the extremes of numbers
     and dates, and the shortest and longest text.  Extremes are NULL for columns of
-    other types and for columns without values.  The table is read twice: once for
-    all extremes, and once to count values, which tasks first do for themselves.
+    other types and for columns without values.  Each column is read twice: once for
+    all extremes, and once to count its values, so a task holds those of one column only.
     """
     fields = df.schema.fields
     columns = [F.col(f"`{f.name}`") for f in fields]
@@ -39,9 +41,7 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     each = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(f.name).alias("column_name"), f"c{n}.*") for n, f in enumerate(fields)])
     found = extremes.select("rows", F.inline(each))
 
-    values = F.array(*[F.struct(F.lit(n).alias("n"), _as_text(c, f.dataType).alias("value")) for n, (c, f) in enumerate(zip(columns, fields, strict=True))])
-    counts = df.select(F.inline(values)).where("value IS NOT NULL").groupBy("n", "value").agg(F.count(F.lit(1)).alias("times"))
-    distinct = counts.groupBy("n").agg(F.count(F.lit(1)).alias("distinct_values"), F.max("times").alias("top_rows"))
+    distinct = reduce(DataFrame.unionByName, [_counted(df, c, f.dataType, n) for n, (c, f) in enumerate(zip(columns, fields, strict=True))])
     none = F.lit(0).cast("bigint")
     return found.join(distinct, "n", "left").select(
         F.lit(table_name).alias("table_name"),
@@ -65,14 +65,22 @@ def _extremes(column: Column, kind: T.DataType) -> list[Column]:
     return [given.get(name, F.lit(None)).cast(t).alias(name) for name, t in _MEASURES.items()]
 
 
-def _as_text(column: Column, kind: T.DataType) -> Column:
-    """A text for each value, equal for equal values only."""
-    if isinstance(kind, (T.FloatType, T.DoubleType)):
-        return (column + F.lit(0.0).cast(kind)).cast("string")  # 0.0 and -0.0 are one value
+def _counted(df: DataFrame, column: Column, kind: T.DataType, n: int) -> DataFrame:
+    """``n, distinct_values, top_rows`` of one column."""
+    counts = df.select(_as_key(column, kind).alias("value")).where("value IS NOT NULL")
+    counts = counts.groupBy("value").agg(F.count(F.lit(1)).alias("times"))
+    return counts.agg(F.lit(n).alias("n"), F.count(F.lit(1)).alias("distinct_values"), F.max("times").alias("top_rows"))
+
+
+def _as_key(column: Column, kind: T.DataType) -> Column:
+    """A short value to group by for each value, equal for equal values only."""
+    if isinstance(kind, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return column  # grouping takes 0.0 and -0.0 as one value, and NaN as one
     if isinstance(kind, T.BinaryType):
         return F.sha2(column, 256)
     if isinstance(kind, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
         column = F.when(column.isNotNull(), F.to_json(F.struct(column), {"ignoreNullFields": "false"}))
-    text = column.cast("string")
-    long = F.length(text) > _SHORT_TEXT
-    return F.when(long, F.concat(F.sha2(text, 256), F.lit("\n"))).otherwise(text)
+    text = column.cast("string").cast("binary")
+    # No text holds the byte FF, so none equals a digest.
+    digest = F.concat(F.unhex(F.sha2(text, 256)), F.lit(b"\xff"))
+    return F.when(F.octet_length(text) > _SHORT_TEXT, digest).otherwise(text)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import queries as q
+from ledgerlake.operators.profile import table_profile
 from ledgerlake.plans import loads, reloads
 from ledgerlake.sources.lakehouse import Lakehouse
 from ledgerlake.sources.partitioned import PartitionedTable
@@ -289,3 +290,13 @@ def test_merging_files_does_not_sort_their_rows(spark, lake, monkeypatch):
 
 def test_monthly_appends_are_merged_by_day(spark, odd):
     assert_same_rows(q.compact_table(spark, odd), odd, q.COMPACTED_DAYS_SQL)
+
+
+# --------------------------------------------------------------------- profiles
+def test_values_are_counted_one_column_at_a_time(spark):
+    """No task holds the distinct values of all columns, and long texts count as they differ."""
+    long = "x" * 40
+    rows = [(0.0, long), (-0.0, long + "y"), (float("nan"), long), (float("nan"), None)]
+    found = table_profile(spark.createDataFrame(rows, "number double, words string"), "t")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [value") == 2
+    assert {r.column_name: (r.distinct_values, r.top_rows) for r in found.collect()} == {"number": (2, 2), "words": (2, 2)}
