@@ -139,6 +139,25 @@ def test_short_lines_are_compared_by_characters(spark):
     assert sum(got[1000 + i] for i in range(60)) >= 50
 
 
+def test_short_lines_that_share_only_common_words_never_meet(spark, monkeypatch):
+    """The comparisons of short lines around the same small words do not grow with the square of their number."""
+    rows, compared, confirm = [], [], line_duplicates._confirmed
+    for i in range(1500):
+        a, b, c, d = (hashlib.sha256(f"{i} {n}".encode()).hexdigest()[:6] for n in range(4))
+        rows += [(i, f"the {a} of {b} and {c} in {d}")]
+    rows += [(5000 + i, rows[i][1][:-1] + "z") for i in range(100)]
+
+    def counted(pairs, lines, similarity):
+        compared.append(pairs.count())
+        return confirm(pairs, lines, similarity)
+
+    monkeypatch.setattr(line_duplicates, "_confirmed", counted)
+    given = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id for r in line_duplicates.deduplicate_lines(given).collect() if r.n_removed}
+    assert got == set(range(5000, 5100))
+    assert sum(compared) < 2 * len(rows)
+
+
 def test_edits_of_lines_are_those_of_their_characters(spark):
     """For lines that share words, the verdict is that of the edit distance over whole lines."""
     draw, rows = random.Random(5), []
