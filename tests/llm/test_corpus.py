@@ -158,6 +158,23 @@ def test_short_lines_that_share_only_common_words_never_meet(spark, monkeypatch)
     assert sum(compared) < 2 * len(rows)
 
 
+def test_long_lines_of_few_words_are_compared_with_similar_ones_only(spark, monkeypatch):
+    """Lines that repeat a few words many times cost no comparison with every line that holds some of these words."""
+    few, compared, confirm = "letters numbers pictures", [], line_duplicates._confirmed
+    rows = [(i, " ".join([few, *(f"w{i}x{j}" for j in range(30 + i % 5))])) for i in range(300)]
+    rows += [(1000, " ".join([few] * 10)), (1001, " ".join([few] * 10) + " too")]
+    rows += [(2000 + i, " ".join(w for w in ["letters", *(f"w{i}x{j}" for j in range(6))] for _ in range(20))) for i in range(60)]
+
+    def counted(pairs, lines, similarity):
+        compared.append(pairs.count())
+        return confirm(pairs, lines, similarity)
+
+    monkeypatch.setattr(line_duplicates, "_confirmed", counted)
+    got = line_duplicates.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == {1001}
+    assert sum(compared) < 30
+
+
 def test_edits_of_lines_are_those_of_their_characters(spark):
     """For lines that share words, the verdict is that of the edit distance over whole lines."""
     draw, rows = random.Random(5), []
